@@ -170,3 +170,42 @@ SELECT household_id,
        AS monthly_cost, item_count, skipped_count
 FROM g
 """
+
+_SCHEDULE_SQL = """WITH RECURSIVE s(debt_id, k, bal, interest, paid, done, bp, pay) AS (
+  SELECT debt_id, 0, CAST(current_balance * 100 AS HUGEINT), CAST(0 AS HUGEINT), CAST(0 AS HUGEINT),
+         current_balance <= 0, CAST(interest_rate * 10000 AS HUGEINT), CAST(minimum_payment * 100 AS HUGEINT)
+  FROM debts WHERE is_active
+  UNION ALL
+  SELECT debt_id, k + 1, bal + i - least(pay, bal + i), interest + i, paid + least(pay, bal + i),
+         bal + i - least(pay, bal + i) <= 0, bp, pay
+  FROM (SELECT *, sign(bal * bp) * ((2 * abs(bal * bp) + 120000) // 240000) AS i FROM s WHERE NOT done AND k < 360)
+),
+last AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY debt_id ORDER BY k DESC) = 1),
+sched AS (
+  SELECT d.debt_id, d.household_id, d.debt_name,
+         CASE WHEN l.done THEN CAST(l.k AS INTEGER) END AS months_to_payoff,
+         CASE WHEN l.done THEN CAST(DATE '2025-10-01' + to_months(CAST(l.k AS INTEGER)) AS DATE) END AS payoff_month,
+         CAST(CAST(l.interest AS DECIMAL(38,0)) / 100 AS DECIMAL(22,2)) AS total_interest,
+         CAST(CAST(l.paid AS DECIMAL(38,0)) / 100 AS DECIMAL(22,2)) AS total_paid,
+         l.done AS clears
+  FROM debts d JOIN last l USING (debt_id)
+)"""
+
+# Reference SQL: debt payoff schedule at the default as_of.
+DEBT_PAYOFF_SCHEDULE_SQL = _SCHEDULE_SQL + "\nSELECT * FROM sched\n"
+
+# Reference SQL: goals and debts per household at the default as_of.
+GOALS_DEBTS_OVERVIEW_SQL = _SCHEDULE_SQL + f""",
+h AS (SELECT household_id FROM accounts UNION SELECT household_id FROM financial_goals
+      UNION SELECT household_id FROM debts),
+g AS (SELECT household_id, count(*) AS n, sum(target_amount - current_amount) AS rem
+      FROM financial_goals WHERE is_active GROUP BY household_id),
+d AS (SELECT d.household_id, count(*) AS n, sum(d.current_balance) AS bal,
+             count(*) FILTER (WHERE NOT s.clears) AS stuck,
+             max(s.payoff_month) FILTER (WHERE s.clears) AS last_payoff
+      FROM debts d JOIN sched s USING (debt_id) WHERE d.is_active GROUP BY d.household_id)
+SELECT h.household_id, coalesce(g.n, 0) AS active_goals, CAST(coalesce(g.rem, 0) AS DECIMAL(23,2)) AS goal_remaining,
+       coalesce(d.n, 0) AS active_debts, CAST(coalesce(d.bal, 0) AS DECIMAL(22,2)) AS debt_balance,
+       coalesce(d.stuck, 0) AS stuck_debts, d.last_payoff AS last_payoff_month
+FROM h LEFT JOIN g USING (household_id) LEFT JOIN d USING (household_id)
+"""

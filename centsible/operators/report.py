@@ -198,3 +198,72 @@ FROM p JOIN categories c USING (category_id)
 WHERE p.transaction_type = 'debit' AND c.category_type = 'expense' AND p.transaction_date >= DATE '2025-04-01'
 GROUP BY ALL
 """
+
+
+def _report_sql() -> str:
+    from centsible.operators.budgets import _REPORT_SQL
+
+    return _REPORT_SQL
+
+
+_ALERTS_SQL = _report_sql() + """,
+alerts AS (
+  SELECT household_id, budget_id, report_position, CASE WHEN pct_used > 100 THEN 0 ELSE 1 END AS grp,
+         CASE WHEN pct_used > 100 THEN 'budget_exceeded' ELSE 'budget_warning' END AS type,
+         CASE WHEN pct_used > 100 THEN 'high' ELSE 'medium' END AS severity,
+         CASE WHEN pct_used > 100
+              THEN category_name || ': $' || CAST(actual_spend AS VARCHAR) || ' spent ($'
+                   || CAST(abs(variance) AS VARCHAR) || ' over budget)'
+              ELSE category_name || ': ' || CAST(pct_used AS VARCHAR) || '% of budget used' END AS message
+  FROM ranked WHERE pct_used >= 90
+)"""
+
+# Reference SQL: budget alerts at the default as_of.
+BUDGET_ALERTS_SQL = _ALERTS_SQL + """
+SELECT household_id,
+       CAST(row_number() OVER (PARTITION BY household_id ORDER BY grp, report_position) AS INTEGER) AS position,
+       budget_id, type, severity, message
+FROM alerts
+"""
+
+
+def _money_sql(x: str) -> str:
+    return f"'$' || format('{{:,.2f}}', CAST({x} AS DOUBLE))"
+
+
+# Reference SQL: the report's budget table at the default as_of.
+BUDGET_SECTION_SQL = _report_sql() + f"""
+SELECT household_id, report_position, category_name AS category, {_money_sql('budget')} AS budget,
+       {_money_sql('actual_spend')} AS actual, {_money_sql('variance')} AS variance,
+       CAST(pct_used AS VARCHAR) || '%' AS pct_used
+FROM ranked WHERE report_position <= 10
+"""
+
+# Reference SQL: the report's top-expense table at the default as_of.
+EXPENSE_SECTION_SQL = f"""WITH t AS ({TOP_EXPENSES_SQL})
+SELECT household_id, rank, strftime(transaction_date, '%m/%d') AS date,
+       coalesce(substring(merchant, 1, 25), 'N/A') AS merchant, category_name AS category,
+       {_money_sql('amount')} AS amount
+FROM t
+"""
+
+
+def _summary_sql() -> str:
+    from centsible.operators.savings import MONTH_SUMMARY_SQL
+
+    return MONTH_SUMMARY_SQL
+
+
+# Reference SQL: the four headline rows per household at the default as_of.
+EXECUTIVE_SUMMARY_SQL = f"""WITH s AS ({_summary_sql()})
+SELECT household_id, 1 AS position, 'Total Income' AS metric, {_money_sql('income')} AS amount,
+       CAST(NULL AS VARCHAR) AS status FROM s
+UNION ALL
+SELECT household_id, 2, 'Total Expenses', {_money_sql('expenses')}, NULL FROM s
+UNION ALL
+SELECT household_id, 3, 'Net Savings', {_money_sql('savings')},
+       CASE WHEN savings > 0 THEN 'good' ELSE 'warning' END FROM s
+UNION ALL
+SELECT household_id, 4, 'Savings Rate', CAST(CAST(round(savings_rate, 1) AS DECIMAL(10,1)) AS VARCHAR) || '%',
+       CASE WHEN savings_rate >= 20 THEN 'green' WHEN savings_rate >= 10 THEN 'yellow' ELSE 'red' END FROM s
+"""

@@ -48,3 +48,26 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if not base:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
     return f"{base.rstrip('/')}/{name}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder; a private scratch folder only when the session names none.
+
+    On a cluster ``spark.checkpoint.dir`` names storage every executor can
+    reach and is used as is. A local session without it (tests, a laptop)
+    gets a fresh folder under the system temp directory.
+    """
+    base = checkpoint_dir(spark) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        import tempfile
+
+        base = tempfile.mkdtemp(prefix="centsible-")
+        spark.sparkContext.setCheckpointDir(base)
+    return base.rstrip("/")
+
+
+def job_folder(spark: SparkSession, job: str) -> str:
+    """A new, unique folder for one run of a job, under the checkpoint folder."""
+    import uuid
+
+    return f"{ensure_checkpoint_dir(spark)}/centsible/{job}/{uuid.uuid4().hex}"
