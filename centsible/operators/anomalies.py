@@ -19,11 +19,12 @@ _KEYS = ["household_id", "category_id"]
 
 
 def category_stats(rows: DataFrame) -> DataFrame:
-    """Mean (double) and sample standard deviation of amount per (household, category_id)."""
+    """Count, mean (double) and sample standard deviation of amount per (household, category_id)."""
     return (
         rows.where(F.col("category_id").isNotNull())
         .groupBy(*_KEYS)
         .agg(
+            F.count("amount").alias("n"),
             mean_double("amount").alias("category_avg"),
             F.stddev_samp(F.col("amount").cast("double")).alias("_sd"),
         )

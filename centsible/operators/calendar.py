@@ -132,7 +132,7 @@ ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 
 
 def _parses(c: F.Column) -> F.Column:
-    return c.rlike(ISO_DATE) & F.try_to_date(c, F.lit("yyyy-MM-dd")).isNotNull()
+    return c.rlike(ISO_DATE) & F.try_to_date(c, "yyyy-MM-dd").isNotNull()
 
 
 def coerce_date_columns(df: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ converges to the same table. Output folders come from the caller; the
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,6 +77,15 @@ def append_by_month(postings: DataFrame, path: str) -> DataFrame:
     return back.groupBy("month").agg(F.count(F.lit(1)).alias("rows_written"))
 
 
+# Reference SQL: current postings per booking month.
+PARTITIONED_LEDGER_WRITE_SQL = """
+SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, count(*) AS rows_written
+FROM (SELECT * FROM ledger_transactions
+      QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY updated_at DESC) = 1)
+GROUP BY 1
+"""
+
+
 def partitioned_ledger_write_job(spark: SparkSession, folder: str) -> DataFrame:
     """Append current postings to a month-partitioned table and report rows per month."""
     postings = read_ledger(spark, folder).postings
@@ -87,36 +95,7 @@ def partitioned_ledger_write_job(spark: SparkSession, folder: str) -> DataFrame:
 # -------------------------------------------------- incremental refresh
 
 
-def _replace_months(rows: DataFrame, path: str, months: list[dt.date], key: str, first: bool) -> None:
-    """Swap in new content for whole month partitions of a derived table.
-
-    A month with no rows gets a placeholder row (NULL ``key``) so its old
-    partition is replaced; readers drop placeholders.
-    """
-    spark = rows.sparkSession
-    cols = rows.columns
-    holders = spark.createDataFrame([(m,) for m in months], "month date").select(
-        *[F.lit(None).cast(rows.schema[c].dataType).alias(c) if c != "month" else F.col("month") for c in cols]
-    )
-    has = rows.select("month").distinct().withColumn("_has", F.lit(True))
-    filled = (
-        rows.unionByName(holders)
-        .join(F.broadcast(has), "month", "left")
-        .where(F.col(key).isNotNull() | F.col("_has").isNull())
-        .drop("_has")
-    )
-    staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    filled.write.mode("overwrite").parquet(staging)
-    out = spark.read.parquet(staging).repartition("month").write.partitionBy("month")
-    if first:
-        out.mode("overwrite").parquet(path)
-    else:
-        out.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-
-
-def read_summary(spark: SparkSession, path: str) -> DataFrame:
-    cols = ["household_id", "month", "expense", "income", "transfer", "savings", "savings_rate"]
-    return spark.read.parquet(path).where(F.col("household_id").isNotNull()).select(*cols)
+SUMMARY_COLUMNS = ["household_id", "month", "expense", "income", "transfer", "savings", "savings_rate"]
 
 
 def refresh_monthly_summary(
@@ -125,40 +104,24 @@ def refresh_monthly_summary(
     """Apply one feed batch: merge postings, then recompute only the touched household-months.
 
     A household-month is touched when the batch holds a version of one of its
-    postings, new or superseded. Its row is recomputed from the current
-    state; other rows of the same month are carried over unchanged. The
-    applied-batch log makes a second application a no-op.
+    postings, new or superseded; its row is recomputed from the current
+    state and other rows are kept as stored. The applied-batch log makes a
+    second application of a batch a no-op.
     """
-    spark = batch.sparkSession
-    log = f"{summary.rstrip('/')}_batches"
-    if batch_id in state.applied_batches(spark, log):
-        return
-    first = not state._exists(spark, summary)
-    ids = latest_postings(batch).select(
-        "transaction_id", "household_id", month_start(F.col("transaction_date")).alias("month")
+    state.refresh_keyed(
+        batch,
+        batch_id,
+        current,
+        summary,
+        ["household_id", "month"],
+        {"household_id": F.col("household_id"), "month": month_start(F.col("transaction_date"))},
+        lambda postings: sav.monthly_summary(postings, categories),
+        SUMMARY_COLUMNS,
     )
-    pairs = ids.select("household_id", "month")
-    if state._exists(spark, current):
-        old = state.read_current(spark, current).join(ids.select("transaction_id"), "transaction_id", "left_semi")
-        pairs = pairs.unionByName(old.select("household_id", month_start(F.col("transaction_date")).alias("month")))
-    pairs_path = f"{summary.rstrip('/')}_staging/pairs-{uuid.uuid4().hex}"
-    pairs.distinct().write.mode("overwrite").parquet(pairs_path)
-    touched_pairs = spark.read.parquet(pairs_path)
-    state.merge_postings(batch, current)
-    months = sorted(r[0] for r in touched_pairs.select("month").distinct().collect())
-    fresh = state.read_months(spark, current, months)
-    recomputed = sav.monthly_summary(fresh, categories).join(touched_pairs, ["household_id", "month"], "left_semi")
-    if first:
-        kept = recomputed
-    else:
-        carried = (
-            read_summary(spark, summary)
-            .where(F.col("month").isin(months))
-            .join(touched_pairs, ["household_id", "month"], "left_anti")
-        )
-        kept = carried.unionByName(recomputed)
-    _replace_months(kept.where(F.col("month").isin(months)), summary, months, "household_id", first)
-    state.record_batch(spark, log, batch_id)
+
+
+def read_summary(spark: SparkSession, path: str) -> DataFrame:
+    return state.read_derived(spark, path, SUMMARY_COLUMNS)
 
 
 def incremental_month_refresh_job(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:

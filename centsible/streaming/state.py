@@ -124,3 +124,95 @@ def record_batch(spark: SparkSession, log_path: str, batch_id: str) -> None:
     spark.createDataFrame([(batch_id, dt.datetime.now())], "batch_id string, applied_at timestamp_ntz").write.mode(
         "append"
     ).parquet(log_path)
+
+
+def _same_keys(keys: list[str], left: DataFrame, right: DataFrame):
+    # Null-safe key equality: a NULL category forms a group of its own.
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def replace_months(rows: DataFrame, path: str, months: list[dt.date], first: bool) -> None:
+    """Swap in new content for whole month partitions of a derived table.
+
+    A month left with no rows gets one placeholder row (``_placeholder``
+    true) so its old partition is replaced; :func:`read_derived` drops it.
+    """
+    spark = rows.sparkSession
+    rows = rows.withColumn("_placeholder", F.lit(False))
+    holders = spark.createDataFrame([(m,) for m in months], f"{PART} date").select(
+        *[
+            F.col(PART) if c == PART else (F.lit(True) if c == "_placeholder" else F.lit(None).cast(rows.schema[c].dataType)).alias(c)
+            for c in rows.columns
+        ]
+    )
+    has = rows.select(PART).distinct().withColumn("_has", F.lit(True))
+    filled = (
+        rows.unionByName(holders)
+        .join(F.broadcast(has), PART, "left")
+        .where(~F.col("_placeholder") | F.col("_has").isNull())
+        .drop("_has")
+    )
+    staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
+    filled.write.mode("overwrite").parquet(staging)
+    out = spark.read.parquet(staging).repartition(PART).write.partitionBy(PART).mode("overwrite")
+    if not first:
+        out = out.option("partitionOverwriteMode", "dynamic")
+    out.parquet(path)
+
+
+def read_derived(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """A month-partitioned derived table without its placeholder rows."""
+    return spark.read.parquet(path).where(~F.col("_placeholder")).select(*columns)
+
+
+def refresh_keyed(
+    batch: DataFrame,
+    batch_id: str,
+    current: str,
+    table: str,
+    keys: list[str],
+    group_of: dict[str, F.Column],
+    compute,
+    columns: list[str],
+) -> None:
+    """Apply one feed batch to the current state and to a derived table keyed by ``keys``.
+
+    ``group_of`` maps each key to its expression over a posting; a group is
+    touched when the batch holds a new version of one of its postings or
+    supersedes one. Touched groups are recomputed with ``compute`` over the
+    current postings of their months; other rows of those months are carried
+    over unchanged and other months are not rewritten. A batch id already in
+    the table's applied-batch log is skipped.
+    """
+    spark = batch.sparkSession
+    log = f"{table.rstrip('/')}_batches"
+    if batch_id in applied_batches(spark, log):
+        return
+    first = not _exists(spark, table)
+    newest = latest_postings(batch.select(*[f.name for f in schemas.TRANSACTIONS.fields]))
+    groups = newest.select(*[v.alias(k) for k, v in group_of.items()])
+    if _exists(spark, current):
+        old = read_current(spark, current).join(newest.select("transaction_id"), "transaction_id", "left_semi")
+        groups = groups.unionByName(old.select(*[v.alias(k) for k, v in group_of.items()]))
+    groups_path = f"{table.rstrip('/')}_staging/groups-{uuid.uuid4().hex}"
+    groups.distinct().write.mode("overwrite").parquet(groups_path)
+    touched = spark.read.parquet(groups_path)
+    merge_postings(batch, current)
+    months = sorted(r[0] for r in touched.select(PART).distinct().collect() if r[0] is not None)
+    if not months:
+        record_batch(spark, log, batch_id)
+        return
+    fresh = compute(read_months(spark, current, months))
+    recomputed = fresh.join(touched, _same_keys(keys, fresh, touched), "left_semi")
+    if first:
+        kept = recomputed
+    else:
+        before = read_derived(spark, table, columns).where(F.col(PART).isin(months))
+        carried = before.join(touched, _same_keys(keys, before, touched), "left_anti")
+        kept = carried.unionByName(recomputed.select(*columns))
+    replace_months(kept.select(*columns), table, months, first)
+    record_batch(spark, log, batch_id)
