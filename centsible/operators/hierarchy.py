@@ -20,61 +20,74 @@ from centsible.operators.postings import is_debit
 # ends on its own; the limit only has to exceed any real tree depth.
 MAX_LEVELS = 100000
 
-_WALK = """WITH RECURSIVE h(category_id, category_name, parent_category_id, category_type, full_path, level)
-MAX RECURSION LEVEL {levels} AS (
-  SELECT category_id, category_name, parent_category_id, category_type, category_name, 0
+_WALK = """WITH RECURSIVE h(category_id, category_name, parent_category_id, category_type, full_path, level, ancestors,
+  paths) MAX RECURSION LEVEL {levels} AS (
+  SELECT category_id, category_name, parent_category_id, category_type, category_name, 0, array(category_id),
+         array(category_name)
   FROM {cats} WHERE parent_category_id IS NULL
   UNION ALL
   SELECT k.category_id, k.category_name, k.parent_category_id, k.category_type,
-         h.full_path || ' > ' || k.category_name, h.level + 1
+         h.full_path || ' > ' || k.category_name, h.level + 1, array_append(h.ancestors, k.category_id),
+         array_append(h.paths, h.full_path || ' > ' || k.category_name)
   FROM {cats} k JOIN h ON k.parent_category_id = h.category_id
 )
-SELECT category_id, category_name, parent_category_id, category_type, full_path, CAST(level AS INT) AS level FROM h"""
+SELECT category_id, category_name, parent_category_id, category_type, full_path, CAST(level AS INT) AS level,
+       ancestors, paths
+FROM h"""
 
-_CLOSURE = """WITH RECURSIVE a(ancestor_id, category_id) MAX RECURSION LEVEL {levels} AS (
-  SELECT category_id, category_id FROM {reached}
-  UNION ALL
-  SELECT a.ancestor_id, k.category_id FROM {reached} k JOIN a ON k.parent_category_id = a.category_id
-)
-SELECT ancestor_id, category_id FROM a"""
+
+def _walk(categories: DataFrame) -> DataFrame:
+    cats = categories.select("category_id", "category_name", "parent_category_id", "category_type")
+    return categories.sparkSession.sql(_WALK.format(levels=MAX_LEVELS, cats="{cats}"), cats=cats)
 
 
 def category_hierarchy(categories: DataFrame) -> DataFrame:
     """Every category reachable from a root, with its ' > '-joined path and depth."""
-    cats = categories.select("category_id", "category_name", "parent_category_id", "category_type")
-    return categories.sparkSession.sql(_WALK.format(levels=MAX_LEVELS, cats="{cats}"), cats=cats)
+    return _walk(categories).drop("ancestors", "paths")
 
 
-def category_closure(hierarchy: DataFrame) -> DataFrame:
-    """(ancestor_id, category_id) for every reached category and each of its ancestors, itself included."""
-    reached = hierarchy.select("category_id", "parent_category_id")
-    return hierarchy.sparkSession.sql(_CLOSURE.format(levels=MAX_LEVELS, reached="{reached}"), reached=reached)
+def category_closure(walked: DataFrame) -> DataFrame:
+    """(category_id, ancestor_id, ancestor_path, ancestor_level) for every reached category and each
+    of its ancestors, itself included; the walk's ancestor lists exploded."""
+    return walked.select(
+        "category_id",
+        F.posexplode(F.arrays_zip(F.col("ancestors").alias("id"), F.col("paths").alias("path"))).alias("_lvl", "_a"),
+    ).select(
+        "category_id",
+        F.col("_a.id").alias("ancestor_id"),
+        F.col("_a.path").alias("ancestor_path"),
+        F.col("_lvl").cast("int").alias("ancestor_level"),
+    )
 
 
 def category_rollup_spend(postings: DataFrame, categories: DataFrame) -> DataFrame:
     """Monthly debit spend per household rolled up the tree.
 
     Spend is first reduced to (household, month, category); each total is then
-    credited to the category and all its ancestors through the closure table,
-    which is bounded by the size of the category tree.
+    credited to the category and all its ancestors through the closure table
+    (the walk's ancestor lists, exploded), bounded by the size of the tree.
     """
-    tree = category_hierarchy(categories)
-    closure = category_closure(tree)
+    closure = category_closure(_walk(categories))
     own = (
-        postings.where(is_debit())
-        .join(tree.select("category_id"), "category_id", "left_semi")
+        postings.where(is_debit() & F.col("category_id").isNotNull())
         .groupBy("household_id", month_start(F.col("transaction_date")).alias("month"), "category_id")
         .agg(F.sum("amount").alias("spend"))
     )
     rolled = (
         own.join(closure, "category_id")
-        .groupBy("household_id", "month", F.col("ancestor_id").alias("category_id"))
+        .groupBy(
+            "household_id",
+            "month",
+            F.col("ancestor_id").alias("category_id"),
+            F.col("ancestor_path").alias("full_path"),
+            F.col("ancestor_level").alias("level"),
+        )
         .agg(
             F.sum(F.when(F.col("ancestor_id") == F.col("category_id"), F.col("spend"))).alias("own_spend"),
             F.sum("spend").alias("total_spend"),
         )
     )
-    return rolled.join(tree.select("category_id", "full_path", "level"), "category_id").select(
+    return rolled.select(
         "household_id",
         "month",
         "category_id",
