@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from centsible.functions import money
 from centsible.functions.dates import add_months, as_date, month_bounds, month_start
 from centsible.functions.sqlref import MONTH_HI, MONTH_LO, POSTINGS_CTE, round_ratio_sql
-from centsible.operators.postings import is_debit
+from centsible.operators.postings import booked_between, is_debit
 
 _SPEND = "decimal(22,2)"
 
@@ -39,7 +39,8 @@ def active_child_budgets(budgets: DataFrame, categories: DataFrame) -> DataFrame
 def debit_spend(postings: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
     """Debit total and count per (household, category) booked in ``[lo, hi)``."""
     return (
-        postings.where(is_debit() & (F.col("transaction_date") >= F.lit(lo)) & (F.col("transaction_date") < F.lit(hi)))
+        booked_between(postings, lo, hi)
+        .where(is_debit())
         .groupBy("household_id", "category_id")
         .agg(F.sum("amount").alias("actual_spend"), F.count(F.lit(1)).alias("num_transactions"))
     )

@@ -9,6 +9,8 @@ cannot change a result.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +33,29 @@ def latest_postings(feed: DataFrame) -> DataFrame:
     return feed.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).drop("_v")
 
 
+# Partition column of month-partitioned posting tables (first day of the booking month).
+MONTH_PARTITION = "month"
+
+
+def booked_between(postings: DataFrame, lo: dt.date, hi: dt.date | None = None) -> DataFrame:
+    """Postings booked in ``[lo, hi)`` (``hi`` None: no upper bound).
+
+    On a month-partitioned current-state table (one that still carries its
+    ``month`` partition column) the same bounds are also put on the
+    partition column, so the scan reads only the months concerned.
+    """
+    d = F.col("transaction_date")
+    cond = d >= F.lit(lo)
+    if hi is not None:
+        cond = cond & (d < F.lit(hi))
+    if MONTH_PARTITION in postings.columns:
+        m = F.col(MONTH_PARTITION)
+        cond = cond & (m >= F.lit(lo.replace(day=1)))
+        if hi is not None:
+            cond = cond & (m < F.lit(hi))
+    return postings.where(cond)
+
+
 def is_debit(c: Column | None = None) -> Column:
     """transaction_type is exactly 'debit' (case and blanks count)."""
     return (c if c is not None else F.col("transaction_type")) == F.lit("debit")

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from centsible.functions import money
-from centsible.functions.dates import add_months, in_month, month_bounds, month_start
+from centsible.functions.dates import add_months, month_bounds, month_start
 from centsible.functions.sqlref import MONTH_HI, MONTH_LO, POSTINGS_CTE
-from centsible.operators.postings import debits
+from centsible.operators.postings import booked_between, debits
 
 
 def top_expenses(postings: DataFrame, categories: DataFrame, as_of=None, n: int = 10) -> DataFrame:
     """Per household, the n largest debits of the as_of month in any category."""
-    month = debits(postings).where(in_month(F.col("transaction_date"), as_of))
+    month = debits(booked_between(postings, *month_bounds(as_of)))
     month = month.join(categories.select("category_id", "category_name"), "category_id")
     w = Window.partitionBy("household_id").orderBy(F.col("amount").desc(), F.col("transaction_id").asc())
     return (
@@ -33,8 +33,7 @@ def spending_trend(postings: DataFrame, categories: DataFrame, as_of=None, month
     lo = add_months(month_bounds(as_of)[0], -months)
     expense = categories.where(F.col("category_type") == "expense").select("category_id")
     return (
-        debits(postings)
-        .where(F.col("transaction_date") >= F.lit(lo))
+        debits(booked_between(postings, lo))
         .join(expense, "category_id")
         .groupBy("household_id", month_start(F.col("transaction_date")).alias("month"))
         .agg(F.sum("amount").alias("total_spent"))

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centsible.functions import money
-from centsible.functions.dates import in_month, month_start
+from centsible.functions.dates import month_bounds, month_start
 from centsible.functions.sqlref import MONTH_HI, MONTH_LO, POSTINGS_CTE, round_ratio_sql
-from centsible.operators.postings import is_debit
+from centsible.operators.postings import booked_between, is_debit
 
 
 def _zero() -> F.Column:
@@ -96,7 +96,7 @@ def households(*tables: DataFrame) -> DataFrame:
 def month_summary(postings: DataFrame, categories: DataFrame, accounts: DataFrame, feed: DataFrame, as_of=None) -> DataFrame:
     """Income, expense debits, savings and rate of the as_of month: one row per household."""
     month = (
-        postings.where(in_month(F.col("transaction_date"), as_of))
+        booked_between(postings, *month_bounds(as_of))
         .join(_typed(categories), "category_id")
         .groupBy("household_id")
         .agg(_income().alias("income"), _expense_debits().alias("expenses"))

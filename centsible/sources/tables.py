@@ -68,10 +68,15 @@ class Ledger:
 
     ``transactions`` is the raw posting feed (versions and re-deliveries
     included); :attr:`postings` is its current state, one row per posting.
+    With ``current`` naming a month-partitioned current-state table (kept by
+    the upsert, load or stream jobs), :attr:`postings` reads that table
+    instead, keeping its ``month`` partition column so month filters prune
+    partitions and no de-duplication shuffle is needed.
     """
 
     spark: SparkSession
     folder: str
+    current: str | None = None
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
@@ -117,10 +122,15 @@ class Ledger:
         from centsible.operators.postings import latest_postings
 
         if "_postings" not in self._cache:
-            self._cache["_postings"] = latest_postings(self.transactions)
+            if self.current is not None:
+                from centsible.streaming.state import read_current_partitioned
+
+                self._cache["_postings"] = read_current_partitioned(self.spark, self.current)
+            else:
+                self._cache["_postings"] = latest_postings(self.transactions)
         return self._cache["_postings"]
 
 
-def read_ledger(spark: SparkSession, folder: str) -> Ledger:
-    """Open the ledger tables stored in ``folder``."""
-    return Ledger(spark, folder)
+def read_ledger(spark: SparkSession, folder: str, current: str | None = None) -> Ledger:
+    """Open the ledger tables stored in ``folder`` (postings from ``current`` when given)."""
+    return Ledger(spark, folder, current)

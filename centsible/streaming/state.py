@@ -51,6 +51,12 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     return df.where(F.col("transaction_id").isNotNull()).select(*cols)
 
 
+def read_current_partitioned(spark: SparkSession, path: str) -> DataFrame:
+    """The current-state table with its ``month`` partition column, for analysis."""
+    df = spark.read.schema(STORED).parquet(path)
+    return df.where(F.col("transaction_id").isNotNull())
+
+
 def read_months(spark: SparkSession, path: str, months: list[dt.date]) -> DataFrame:
     """Current-state postings of the given booking months only (partition pruning)."""
     cols = [f.name for f in schemas.TRANSACTIONS.fields]
