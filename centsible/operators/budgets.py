@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from centsible.functions import money
-from centsible.functions.dates import add_months, as_date, month_bounds, month_start
+from centsible.functions.dates import as_date, month_bounds, month_start
 from centsible.functions.sqlref import MONTH_HI, MONTH_LO, POSTINGS_CTE, round_ratio_sql
 from centsible.operators.postings import booked_between, is_debit
 
@@ -246,8 +246,9 @@ def dense_ids(df: DataFrame, order: list[str], name: str) -> DataFrame:
     )
 
 
-def budget_months(lo: dt.date, n: int) -> list[dt.date]:
-    return [add_months(lo, k) for k in range(n)]
+def assign_ids(df: DataFrame, id_col: str, order_by: list[str], start: int = 1) -> DataFrame:
+    """Surrogate keys ``start, start + 1, ...`` in ``order_by`` order, computed distributed."""
+    return dense_ids(df, order_by, "_rank").withColumn(id_col, (F.col("_rank") + (start - 1)).cast("long")).drop("_rank")
 
 
 _CORE_SQL = f"""

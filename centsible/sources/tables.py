@@ -134,3 +134,25 @@ class Ledger:
 def read_ledger(spark: SparkSession, folder: str, current: str | None = None) -> Ledger:
     """Open the ledger tables stored in ``folder`` (postings from ``current`` when given)."""
     return Ledger(spark, folder, current)
+
+
+def create_tables(spark: SparkSession, folder: str) -> None:
+    """Replace the ledger tables in ``folder`` with empty tables of the declared schemas."""
+    for name, schema in schemas.TABLES.items():
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(table_path(folder, name))
+
+
+def append_rows(df: DataFrame, name: str, folder: str, now: dt.datetime | None = None) -> None:
+    """Bulk-append rows to a ledger table, filling omitted columns with their defaults.
+
+    The transaction table is written partitioned by booking month so that
+    month filters prune files; other tables are appended as they are.
+    Validate first with ``operators.quality.table_violations``: Parquet
+    enforces none of the ledger's constraints.
+    """
+    rows = apply_defaults(df, name, now)
+    out = table_path(folder, name)
+    if name == "ledger_transactions":
+        rows.withColumn("month", F.trunc("transaction_date", "MM")).write.mode("append").partitionBy("month").parquet(out)
+    else:
+        rows.write.mode("append").parquet(out)

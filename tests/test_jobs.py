@@ -24,10 +24,13 @@ def odd(spark, data_dir):
     return read_ledger(spark, f"{data_dir}/odd")
 
 
+def _row_key(r):
+    return tuple((x is None, str(x)) for x in r)
+
+
 def same_rows(a, b):
     ra, rb = spark_rows(a), spark_rows(b)
-    key = lambda r: tuple((x is None, str(x)) for x in r)
-    assert sorted(ra, key=key) == sorted(rb, key=key)
+    assert sorted(ra, key=_row_key) == sorted(rb, key=_row_key)
 
 
 def test_csv_round_trip_keeps_blanks_unicode_and_booleans(spark, odd, tmp_path):
@@ -208,3 +211,18 @@ def test_stream_category_totals_with_corrections(spark, odd, tmp_path):
     folder_sql = duck  # reference comes from DuckDB over the same feed
     assert_same(got, folder_sql(odd.folder), streams.STREAM_MONTHLY_CATEGORY_TOTALS_SQL)
     assert state.read_current(spark, f"{base}/cur").count() == latest_postings(odd.transactions).count()
+
+
+def test_create_append_and_assign_ids(spark, tmp_path):
+    from centsible.operators.budgets import assign_ids
+    from centsible.sources.tables import append_rows, create_tables, read_table
+
+    folder = str(tmp_path / "ledger")
+    create_tables(spark, folder)
+    assert read_table(spark, folder, "budgets").count() == 0
+    # Made-up accounts; the omitted columns take their defaults.
+    new = spark.createDataFrame([(7, "Main"), (7, "Spare"), (8, "Joint")], "household_id bigint, account_name string")
+    ided = assign_ids(new.repartition(3), "account_id", ["household_id", "account_name"], start=100)
+    append_rows(ided, "accounts", folder)
+    got = sorted((r["account_id"], r["account_name"], r["currency"], r["is_active"]) for r in read_table(spark, folder, "accounts").collect())
+    assert got == [(100, "Main", "USD", True), (101, "Spare", "USD", True), (102, "Joint", "USD", True)]

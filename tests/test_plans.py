@@ -10,6 +10,10 @@ from compare import spark_rows
 PY_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
 
+def _row_key(r):
+    return tuple(str(x) for x in r)
+
+
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -51,21 +55,19 @@ def test_current_state_table_prunes_months(spark, data_dir, tmp_path):
     text = formatted(df)
     assert "PartitionFilters: [isnotnull(month" in text and "2025-10-01" in text
     assert "Window" not in plan(df)  # no de-duplication pass over a current-state table
-    key = lambda r: tuple(str(x) for x in r)
-    assert sorted(spark_rows(df), key=key) == sorted(spark_rows(budgets.budget_variance(L.postings, L.categories, L.budgets)), key=key)
+    assert sorted(spark_rows(df), key=_row_key) == sorted(spark_rows(budgets.budget_variance(L.postings, L.categories, L.budgets)), key=_row_key)
     top = report.top_expenses(C.postings, C.categories)
-    assert sorted(spark_rows(top), key=key) == sorted(spark_rows(report.top_expenses(L.postings, L.categories)), key=key)
+    assert sorted(spark_rows(top), key=_row_key) == sorted(spark_rows(report.top_expenses(L.postings, L.categories)), key=_row_key)
     ms = savings.month_summary(C.postings, C.categories, C.accounts, C.transactions)
     assert "PartitionFilters: [isnotnull(month" in formatted(ms)
 
 
 def test_results_do_not_depend_on_partitioning(spark, folder):
-    key = lambda r: tuple(str(x) for x in r)
     outs = []
     for n in ("3", "17"):
         spark.conf.set("spark.sql.shuffle.partitions", n)
-        outs.append(sorted(spark_rows(batch.monthly_spending_trends(spark, folder)), key=key))
-        outs.append(sorted(spark_rows(batch.spending_anomalies(spark, folder)), key=key))
+        outs.append(sorted(spark_rows(batch.monthly_spending_trends(spark, folder)), key=_row_key))
+        outs.append(sorted(spark_rows(batch.spending_anomalies(spark, folder)), key=_row_key))
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert outs[0] == outs[2] and outs[1] == outs[3]
 
