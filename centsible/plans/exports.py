@@ -59,9 +59,34 @@ def export_datasets(
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
 
+def with_current_state(ledger: Ledger) -> Ledger:
+    """The same ledger with its postings materialised once as a month-partitioned current-state table.
+
+    Jobs that derive several datasets from the postings pay the
+    de-duplication shuffle once; every dataset then reads the table, with
+    month filters pruning partitions. The table goes to a fresh folder under
+    the session's checkpoint folder, not into the export folder. A ledger
+    already reading a current-state table is returned as it is.
+    """
+    if ledger.current is not None:
+        return ledger
+    from centsible.functions.dates import month_start
+    from centsible.sources.tables import Ledger as _Ledger
+
+    path = f"{job_folder(ledger.spark, 'current_postings')}/transactions"
+    (
+        ledger.postings.withColumn("month", month_start(F.col("transaction_date")))
+        .repartition("month")
+        .write.mode("overwrite")
+        .partitionBy("month")
+        .parquet(path)
+    )
+    return _Ledger(ledger.spark, ledger.folder, path)
+
+
 def export_bundle(ledger: Ledger, folder: str, as_of=None, fmt: str = "csv") -> DataFrame:
     """The six dashboard datasets, one folder each, with a status manifest."""
-    L = ledger
+    L = with_current_state(ledger)
     datasets = {
         "transactions": lambda: cal.visual_transactions(L.postings, L.categories, L.accounts),
         "budget_performance": lambda: bud.budget_performance(L.postings, L.categories, L.budgets, as_of),
@@ -75,7 +100,7 @@ def export_bundle(ledger: Ledger, folder: str, as_of=None, fmt: str = "csv") ->
 
 def export_core_csv(ledger: Ledger, folder: str, as_of=None) -> DataFrame:
     """Fallback export: transactions, budget performance and monthly summary as CSV."""
-    L = ledger
+    L = with_current_state(ledger)
     datasets = {
         "transactions": lambda: cal.enriched_transactions(L.postings, L.categories, L.accounts),
         "budget_performance": lambda: bud.budget_performance(L.postings, L.categories, L.budgets, as_of),
@@ -94,7 +119,7 @@ def export_core_csv_job(spark: SparkSession, folder: str, as_of=None) -> DataFra
 
 def analytics_script(ledger: Ledger, folder: str, as_of=None) -> DataFrame:
     """The project's five analytical queries in one run, each written to ``folder/<name>``."""
-    L = ledger
+    L = with_current_state(ledger)
     queries = {
         "monthly_spending_trends": lambda: spd.monthly_spending_trends(L.postings, L.categories),
         "budget_variance": lambda: bud.budget_variance(L.postings, L.categories, L.budgets, as_of),
@@ -115,7 +140,7 @@ def monthly_report(ledger: Ledger, folder: str, as_of=None, alerts_shown: int =
     The budget report feeds three tables, so it is written once and read back
     instead of being recomputed. Returns the written tables, read back.
     """
-    L = ledger
+    L = with_current_state(ledger)
     spark = L.spark
     day = as_date(as_of)
     base = folder.rstrip("/")

@@ -226,3 +226,39 @@ def test_create_append_and_assign_ids(spark, tmp_path):
     append_rows(ided, "accounts", folder)
     got = sorted((r["account_id"], r["account_name"], r["currency"], r["is_active"]) for r in read_table(spark, folder, "accounts").collect())
     assert got == [(100, "Main", "USD", True), (101, "Spare", "USD", True), (102, "Joint", "USD", True)]
+
+
+def test_merchant_aliases_against_python_folding(spark, odd):
+    import unicodedata
+    from collections import Counter
+
+    from centsible.functions.text import ACCENTED, BASE
+    from centsible.operators import insights
+
+    table = str.maketrans(ACCENTED, BASE)
+
+    def fold(m):
+        s = "".join(ch for ch in unicodedata.normalize("NFD", m.lower()) if not unicodedata.combining(ch))
+        s = unicodedata.normalize("NFC", s).translate(table)
+        return " ".join(s.split())
+
+    counts = Counter(r[0] for r in odd.postings.where(F.col("merchant").isNotNull()).select("merchant").collect())
+    by_key = {}
+    for m, n in counts.items():
+        by_key.setdefault(fold(m), []).append((m, n))
+    got = {r["merchant"]: r for r in insights.merchant_aliases(odd.postings).collect()}
+    assert set(got) == set(counts)
+    for key, spellings in by_key.items():
+        best = min(spellings, key=lambda x: (-x[1], x[0].encode("utf-8")))[0]
+        for m, n in spellings:
+            r = got[m]
+            assert (r["merchant_key"], r["posting_count"], r["key_postings"], r["preferred_spelling"]) == (
+                key, n, sum(c for _, c in spellings), best)
+    assert any(r["spellings"] > 1 for r in got.values())
+
+
+def test_share_of_wallet_matches_reference_sql(spark, odd, data_dir):
+    from centsible.operators import insights
+
+    df = insights.category_share_of_wallet(odd.postings, odd.categories)
+    assert_same(df, duck(f"{data_dir}/odd"), insights.CATEGORY_SHARE_OF_WALLET_SQL)
