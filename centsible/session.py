@@ -18,6 +18,26 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_settings(feed_bytes: int, cores: int, target_partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
+    """Sizing for a cluster run over a posting feed of ``feed_bytes`` (compressed Parquet).
+
+    Scan splits and post-shuffle partitions aim at ``target_partition_bytes``;
+    the initial shuffle partition count is set from the feed size, with at
+    least two waves of tasks over the cores, so adaptive execution only has to
+    coalesce, never split. Broadcasts stay behind the planner's size check.
+    """
+    expansion = 3  # decoded rows in the shuffle are larger than compressed Parquet
+    partitions = max(2 * cores, -(-feed_bytes * expansion // target_partition_bytes))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024**2),
+    }
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "centsible") -> SparkSession:
     """A local session for development and tests, with the recommended settings."""
     builder = (

@@ -118,11 +118,11 @@ def merge_postings(batch: DataFrame, path: str, work: str | None = None) -> list
     return touched
 
 
-def applied_batches(spark: SparkSession, log_path: str) -> set[str]:
-    """Batch ids already recorded in the applied-batch log."""
+def batch_applied(spark: SparkSession, log_path: str, batch_id: str) -> bool:
+    """Whether ``batch_id`` is recorded in the applied-batch log (one filtered probe, not the whole log)."""
     if not _exists(spark, log_path):
-        return set()
-    return {r[0] for r in spark.read.parquet(log_path).select("batch_id").distinct().collect()}
+        return False
+    return spark.read.parquet(log_path).where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
 
 def record_batch(spark: SparkSession, log_path: str, batch_id: str) -> None:
@@ -196,7 +196,7 @@ def refresh_keyed(
     """
     spark = batch.sparkSession
     log = f"{table.rstrip('/')}_batches"
-    if batch_id in applied_batches(spark, log):
+    if batch_applied(spark, log, batch_id):
         return
     first = not _exists(spark, table)
     newest = latest_postings(batch.select(*[f.name for f in schemas.TRANSACTIONS.fields]))
