@@ -53,12 +53,10 @@ def approx_top_merchants(postings: DataFrame, share: float = 0.01) -> DataFrame:
     """Merchants taking at least ``share`` of all debits, across households.
 
     Counts per merchant are combined map-side, so the hot merchant costs one
-    row per task; the total N is a scalar subquery over the same debits. The
+    row per task; the total N is a scalar subquery over those counts. The
     counts are exact, which is within any approximation bound.
     """
-    d = merchant_debits(postings)
-    counts = d.groupBy("merchant").agg(F.count(F.lit(1)).alias("est_count"))
-    total = d.select(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("est_count") >= F.lit(share) * total).select(
-        "merchant", "est_count", (F.col("est_count") / total).cast("double").alias("est_share")
-    )
+    counts = merchant_debits(postings).groupBy("merchant").agg(F.count(F.lit(1)).alias("est_count"))
+    total = counts.select(F.sum("est_count")).scalar()
+    shares = counts.select("merchant", "est_count", (F.col("est_count") / total).cast("double").alias("est_share"))
+    return shares.where(F.col("est_share") >= F.lit(share))

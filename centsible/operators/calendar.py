@@ -139,7 +139,7 @@ def coerce_date_columns(df: DataFrame) -> DataFrame:
     """Give date type to text columns named like a date whose every value is an ISO date.
 
     One global aggregate decides, for all candidate columns at once, whether
-    every non-NULL value parses; only that one-row verdict reaches the driver.
+    every non-NULL value parses; only that one-row answer reaches the driver.
     Other columns, and candidates with any unparseable value, are untouched.
     """
     candidates = [
@@ -147,10 +147,10 @@ def coerce_date_columns(df: DataFrame) -> DataFrame:
     ]
     if not candidates:
         return df
-    verdict = df.agg(
+    parses_all = df.agg(
         *[F.bool_and(F.col(c).isNull() | _parses(F.col(c))).alias(f"c{i}") for i, c in enumerate(candidates)]
     ).first()
-    convert = {c for i, c in enumerate(candidates) if verdict[f"c{i}"] is not False}
+    convert = {c for i, c in enumerate(candidates) if parses_all[f"c{i}"] is not False}
     return df.select(
         *[F.to_date(F.col(c), "yyyy-MM-dd").alias(c) if c in convert else F.col(c) for c in df.columns]
     )

@@ -69,41 +69,52 @@ def detect_subscriptions(
 ) -> DataFrame:
     """Merchants paid at a steady interval and a steady amount, with their monthly cost.
 
-    Gaps are day differences between neighbouring debits in booking order.
-    Same-day debits contribute zero gaps, so the gap moments follow from
-    per-day counts: n - 1 gaps summing to (last - first), and the sum of
-    squares over neighbouring distinct days. The variance is computed from
-    these integers exactly.
+    Debits are first reduced to one row per (household, merchant, booking
+    day) with the day's count, amount sum and sum of squares, so the postings
+    are read once and no ordered pass ever sees a raw posting. Gaps are day
+    differences between neighbouring debits in booking order: same-day debits
+    give zero gaps, so a group's n - 1 gaps sum to (last - first) and their
+    squares to the squared steps between neighbouring distinct days. Both
+    variances are computed from exact sums (integers for gaps, decimals for
+    amounts) and only the final ratio is a double.
     """
-    d = merchant_debits(postings)
-    amounts = d.groupBy("household_id", "merchant").agg(
-        F.count(F.lit(1)).alias("debit_count"),
-        mean_double("amount").alias("mean_amount"),
-        F.stddev_samp(F.col("amount").cast("double")).alias("amount_stddev"),
+    days = (
+        merchant_debits(postings)
+        .groupBy("household_id", "merchant", "transaction_date")
+        .agg(
+            F.count(F.lit(1)).alias("_k"),
+            F.sum("amount").alias("_a1"),
+            F.sum(F.col("amount") * F.col("amount")).alias("_a2"),
+        )
     )
-    days = d.groupBy("household_id", "merchant", "transaction_date").agg(F.count(F.lit(1)).alias("_k"))
     w = Window.partitionBy("household_id", "merchant").orderBy("transaction_date")
     step = F.datediff(F.col("transaction_date"), F.lag("transaction_date").over(w)).cast("long")
-    gaps = (
+    groups = (
         days.withColumn("_g", step)
         .groupBy("household_id", "merchant")
         .agg(
+            F.sum("_k").alias("debit_count"),
+            F.sum("_a1").alias("_a1"),
+            F.sum("_a2").alias("_a2"),
             F.sum(F.coalesce(F.col("_g"), F.lit(0))).alias("_s1"),
             F.sum(F.coalesce(F.col("_g") * F.col("_g"), F.lit(0))).alias("_s2"),
         )
+        .where(F.col("debit_count") >= min_count)
+    )
+    n = F.col("debit_count")
+    m = (n - 1).cast("double")
+    gap_var = F.when(n >= 3, ((n - 1) * F.col("_s2") - F.col("_s1") * F.col("_s1")).cast("double") / (m * (m - 1)))
+    amount_var = F.when(
+        n >= 2, (F.col("_a2") * n - F.col("_a1") * F.col("_a1")).cast("double") / (n.cast("double") * m)
     )
-    m = (F.col("debit_count") - 1).cast("double")
-    mean_gap = F.col("_s1").cast("double") / m
-    var_num = (F.col("debit_count") - 1) * F.col("_s2") - F.col("_s1") * F.col("_s1")
-    gap_var = F.when(F.col("debit_count") >= 3, var_num.cast("double") / (m * (m - 1)))
-    rows = amounts.where(F.col("debit_count") >= min_count).join(gaps, ["household_id", "merchant"]).select(
+    rows = groups.select(
         "household_id",
         "merchant",
         "debit_count",
-        mean_gap.alias("mean_gap_days"),
+        (F.col("_s1").cast("double") / m).alias("mean_gap_days"),
         F.sqrt(F.greatest(gap_var, F.lit(0.0))).alias("gap_stddev"),
-        "mean_amount",
-        "amount_stddev",
+        (F.col("_a1").cast("double") / n).alias("mean_amount"),
+        F.sqrt(F.greatest(amount_var, F.lit(0.0))).alias("amount_stddev"),
     )
     return rows.where(
         (F.col("mean_gap_days") > 0)

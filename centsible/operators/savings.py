@@ -119,44 +119,41 @@ def month_summary(postings: DataFrame, categories: DataFrame, accounts: DataFram
 def household_month_kpis(postings: DataFrame, categories: DataFrame) -> DataFrame:
     """Income, expenses, rate, debit count and the largest expense category per month.
 
-    The top category is chosen by ``min_by`` over (-spend, name), so the
-    largest spend wins and ties go to the smaller name, in one aggregate over
-    per-name totals.
+    One aggregate per (household, month, category name) feeds both the
+    monthly totals and the top category, so the postings are read and
+    de-duplicated once. The top category is chosen by ``min_by`` over
+    (-spend, name): the largest spend wins, ties go to the smaller name.
     """
-    joined = postings.join(_typed(categories), "category_id").withColumn(
-        "month", month_start(F.col("transaction_date"))
-    )
-    base = joined.groupBy("household_id", "month").agg(
-        _income().alias("total_income"),
-        _expense_debits().alias("total_expenses"),
-        F.count(F.when(is_debit(), 1)).alias("debit_count"),
-    )
+    expense_debit = (F.col("category_type") == "expense") & is_debit()
     by_name = (
-        joined.where((F.col("category_type") == "expense") & is_debit())
-        .groupBy("household_id", "month", "category_name")
-        .agg(F.sum("amount").alias("_spend"))
-    )
-    top = by_name.groupBy("household_id", "month").agg(
-        F.min_by("category_name", F.struct((-F.col("_spend")).alias("s"), F.col("category_name").alias("n"))).alias(
-            "top_category"
+        postings.join(_typed(categories), "category_id")
+        .groupBy("household_id", month_start(F.col("transaction_date")).alias("month"), "category_name")
+        .agg(
+            _income().alias("_income"),
+            _expense_debits().alias("_spend"),
+            F.count(F.when(expense_debit, 1)).alias("_n_spend"),
+            F.count(F.when(is_debit(), 1)).alias("_debits"),
         )
     )
-    rows = base.select(
-        "household_id",
-        "month",
-        "total_income",
-        "total_expenses",
-        (F.col("total_income") - F.col("total_expenses")).alias("net_savings"),
-        "debit_count",
-    ).withColumn("savings_rate_pct", money.pct(F.col("net_savings"), F.col("total_income"), 2))
-    return rows.join(top, ["household_id", "month"], "left").select(
+    monthly = by_name.groupBy("household_id", "month").agg(
+        F.sum("_income").alias("total_income"),
+        F.sum("_spend").alias("total_expenses"),
+        F.sum("_debits").alias("debit_count"),
+        F.min_by(
+            F.when(F.col("_n_spend") > 0, F.col("category_name")),
+            F.struct(
+                (F.col("_n_spend") == 0).alias("none"), (-F.col("_spend")).alias("s"), F.col("category_name").alias("n")
+            ),
+        ).alias("top_category"),
+    )
+    return monthly.select(
         "household_id",
         "month",
-        "total_income",
-        "total_expenses",
-        "net_savings",
-        "savings_rate_pct",
-        "debit_count",
+        F.col("total_income").cast("decimal(22,2)").alias("total_income"),
+        F.col("total_expenses").cast("decimal(22,2)").alias("total_expenses"),
+        (F.col("total_income") - F.col("total_expenses")).cast("decimal(23,2)").alias("net_savings"),
+        money.pct(F.col("total_income") - F.col("total_expenses"), F.col("total_income"), 2).alias("savings_rate_pct"),
+        F.col("debit_count").cast("long").alias("debit_count"),
         "top_category",
     )
 
