@@ -85,33 +85,82 @@ def zscore_outliers(postings: DataFrame, threshold: float = 2.0) -> DataFrame:
 DEFAULT_PS = (0.25, 0.5, 0.75, 0.9)
 
 
-def amount_percentiles(postings: DataFrame, categories: DataFrame, ps=DEFAULT_PS) -> DataFrame:
+def exact_percentiles(values: DataFrame, keys: list[str], value: str, ps=DEFAULT_PS, partitions: int | None = None) -> DataFrame:
+    """Exact percentiles of ``value`` per ``keys`` group, linearly interpolated between closest ranks.
+
+    With n sorted values v0..v(n-1) the p-th percentile sits at position
+    p*(n-1), between v[floor] and v[floor + 1]. No group is ever held by one
+    task, so a group with a third of all rows is as cheap as a small one:
+
+    1. Values are reduced to (group, value, frequency) with partial aggregation.
+    2. The distinct values are range-partitioned on (group, value). A large
+       group spans many partitions; each (partition, group) piece is a chunk
+       of consecutive values.
+    3. A window over each chunk gives local running frequencies. Chunk
+       totals are summed per group in chunk order, giving every chunk its
+       starting rank and the group size n.
+    4. Each distinct value knows the rank interval it covers, so it emits
+       itself only for the target ranks that fall inside it; the final
+       aggregate sees at most two rows per (group, p).
+
+    Returns ``keys``, ``p`` (double), ``value_at`` (double) and ``n`` (long).
+    """
+    counted = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_f"))
+    ranged = counted.repartitionByRange(*keys, value) if partitions is None else counted.repartitionByRange(partitions, *keys, value)
+    chunk_keys = ["_chunk", *keys]
+    chunked = ranged.withColumn("_chunk", F.spark_partition_id())
+    local = Window.partitionBy(*chunk_keys).orderBy(value)
+    rows = chunked.withColumn("_run", F.sum("_f").over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    chunks = rows.groupBy(*chunk_keys).agg(F.sum("_f").alias("_cn"))
+    in_group = Window.partitionBy(*keys).orderBy("_chunk")
+    chunks = chunks.select(
+        *chunk_keys,
+        (F.sum("_cn").over(in_group.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_cn")).alias("_off"),
+        F.sum("_cn").over(Window.partitionBy(*keys)).alias("n"),
+    )
+    ranked = rows.join(chunks, chunk_keys).select(
+        *keys,
+        F.col(value).cast("double").alias("_v"),
+        (F.col("_off") + F.col("_run") - F.col("_f")).alias("_lo"),
+        (F.col("_off") + F.col("_run")).alias("_hi"),
+        "n",
+    )
+    targets = []
+    for p in ps:
+        pos = F.lit(float(p)) * (F.col("n") - 1)
+        k = F.floor(pos)
+        targets.append(
+            F.struct(
+                F.lit(float(p)).alias("p"),
+                (pos - k).alias("frac"),
+                ((F.col("_lo") <= k) & (k < F.col("_hi"))).alias("at_k"),
+                ((F.col("_lo") <= k + 1) & (k + 1 < F.col("_hi"))).alias("at_next"),
+            )
+        )
+    hits = F.filter(F.array(*targets), lambda t: t["at_k"] | t["at_next"])
+    emitted = ranked.select(*keys, "_v", "n", F.explode(hits).alias("_t"))
+    picked = emitted.groupBy(*keys, F.col("_t.p").alias("p")).agg(
+        F.max(F.when(F.col("_t.at_k"), F.col("_v"))).alias("_vk"),
+        F.max(F.when(F.col("_t.at_next"), F.col("_v"))).alias("_vk1"),
+        F.max(F.col("_t.frac")).alias("_frac"),
+        F.max("n").alias("n"),
+    )
+    interpolated = F.when(
+        (F.col("_frac") == 0) | F.col("_vk1").isNull(), F.col("_vk")
+    ).otherwise(F.col("_vk") + (F.col("_vk1") - F.col("_vk")) * F.col("_frac"))
+    return picked.select(*keys, "p", interpolated.alias("value_at"), F.col("n").cast("long").alias("n"))
+
+
+def amount_percentiles(postings: DataFrame, categories: DataFrame, ps=DEFAULT_PS, partitions: int | None = None) -> DataFrame:
     """Exact linearly interpolated debit-amount percentiles per household and category.
 
-    Amounts are first reduced to (group, amount, count) by a hash aggregate,
-    then ``percentile`` runs with those counts as frequencies, so its buffer
-    holds one entry per distinct amount of a group, not one per posting.
+    Runs ``exact_percentiles`` over debits joined to their category, so a
+    household or category holding most of the debits is split across tasks.
     """
     d = debits(postings).join(categories.select("category_id", "category_name"), "category_id")
-    counted = d.groupBy("household_id", "category_id", "category_name", "amount").agg(F.count(F.lit(1)).alias("_f"))
-    arr = F.array(*[F.lit(float(p)) for p in ps])
-    per_group = counted.groupBy("household_id", "category_id", "category_name").agg(
-        F.sum("_f").alias("debit_count"),
-        F.percentile(F.col("amount").cast("double"), arr, F.col("_f")).alias("_vals"),
-    )
-    return per_group.select(
-        "household_id",
-        "category_id",
-        "category_name",
-        F.posexplode(F.arrays_zip(arr.alias("p"), F.col("_vals").alias("v"))).alias("_i", "_pv"),
-        "debit_count",
-    ).select(
-        "household_id",
-        "category_id",
-        "category_name",
-        F.col("_pv.p").alias("p"),
-        F.col("_pv.v").alias("amount_at"),
-        F.col("debit_count").cast("long").alias("debit_count"),
+    keys = ["household_id", "category_id", "category_name"]
+    return exact_percentiles(d, keys, "amount", ps, partitions).select(
+        *keys, "p", F.col("value_at").alias("amount_at"), F.col("n").alias("debit_count")
     )
 
 

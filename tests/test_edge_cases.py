@@ -302,3 +302,35 @@ def test_latest_version_wins(ledger):
     assert len(got) == 1 and got[0]["amount"] == money(12)
     dups = quality.duplicate_keys(L.transactions, "ledger_transactions").collect()
     assert [(r["key_value"], r["row_count"], r["distinct_rows"]) for r in dups] == [(1, 3, 2)]
+
+
+def _brute_percentile(values, p):
+    v = sorted(values)
+    pos = p * (len(v) - 1)
+    k = int(pos // 1)
+    if k + 1 >= len(v) or pos == k:
+        return v[k]
+    return v[k] + (v[k + 1] - v[k]) * (pos - k)
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 16])
+def test_exact_percentiles_split_hot_group(spark, partitions):
+    import random
+
+    rng = random.Random(7)
+    # Made-up values: one hot group with many repeated and distinct values,
+    # a one-row group, a constant group and a two-row group.
+    data = [("hot", float(rng.randint(1, 400))) for _ in range(3000)]
+    data += [("one", 42.0), ("two", 1.0), ("two", 2.0)] + [("flat", 5.5)] * 9
+    df = spark.createDataFrame(data, "g string, v double")
+    ps = (0.0, 0.1, 0.25, 0.5, 0.9, 0.999, 1.0)
+    got = {(r["g"], r["p"]): (r["value_at"], r["n"]) for r in anomalies.exact_percentiles(df, ["g"], "v", ps, partitions).collect()}
+    groups = {}
+    for g, v in data:
+        groups.setdefault(g, []).append(v)
+    assert len(got) == len(groups) * len(ps)
+    for g, vals in groups.items():
+        for p in ps:
+            value_at, n = got[(g, p)]
+            assert n == len(vals)
+            assert value_at == pytest.approx(_brute_percentile(vals, p), abs=1e-9)
