@@ -72,11 +72,11 @@ def with_current_state(ledger: Ledger) -> Ledger:
         return ledger
     from centsible.functions.dates import month_start
     from centsible.sources.tables import Ledger as _Ledger
+    from centsible.sources.tables import month_clustered
 
     path = f"{job_folder(ledger.spark, 'current_postings')}/transactions"
     (
-        ledger.postings.withColumn("month", month_start(F.col("transaction_date")))
-        .repartition("month")
+        month_clustered(ledger.postings.withColumn("month", month_start(F.col("transaction_date"))))
         .write.mode("overwrite")
         .partitionBy("month")
         .parquet(path)

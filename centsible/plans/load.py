@@ -23,7 +23,7 @@ from centsible.operators import hierarchy as hier
 from centsible.operators import quality as qa
 from centsible.operators.postings import latest_postings
 from centsible.session import job_folder
-from centsible.sources.tables import apply_defaults, read_table
+from centsible.sources.tables import apply_defaults, month_clustered, read_table
 
 COUNTS_SCHEMA = "table_name string, rows_in bigint, rows_superseded bigint, rows_rejected bigint, rows_loaded bigint"
 
@@ -70,7 +70,7 @@ def ledger_load(spark: SparkSession, source: str, target: str) -> DataFrame:
         staged = spark.read.parquet(staging)
         clean = staged.where(F.size("_reasons") == 0).drop("_reasons")
         if t == "ledger_transactions":
-            clean.withColumn("month", month_start(F.col("transaction_date"))).repartition("month").write.mode(
+            month_clustered(clean.withColumn("month", month_start(F.col("transaction_date")))).write.mode(
                 "overwrite"
             ).partitionBy("month").parquet(f"{target}/{t}")
         else:

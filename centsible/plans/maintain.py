@@ -20,7 +20,7 @@ from centsible.operators import budgets as bud
 from centsible.operators import savings as sav
 from centsible.operators.postings import latest_postings
 from centsible.session import job_folder
-from centsible.sources.tables import read_ledger
+from centsible.sources.tables import month_clustered, read_ledger
 from centsible.streaming import state
 
 # ---------------------------------------------------------------- upsert
@@ -72,7 +72,7 @@ def append_by_month(postings: DataFrame, path: str) -> DataFrame:
     """
     run = uuid.uuid4().hex
     rows = postings.withColumn("month", month_start(F.col("transaction_date"))).withColumn("load_id", F.lit(run))
-    rows.repartition("month").write.mode("append").partitionBy("month").parquet(path)
+    month_clustered(rows).write.mode("append").partitionBy("month").parquet(path)
     back = postings.sparkSession.read.parquet(path).where(F.col("load_id") == run)
     return back.groupBy("month").agg(F.count(F.lit(1)).alias("rows_written"))
 

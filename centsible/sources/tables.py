@@ -136,6 +136,18 @@ def read_ledger(spark: SparkSession, folder: str, current: str | None = None) ->
     return Ledger(spark, folder, current)
 
 
+def month_clustered(df: DataFrame, key: str | list[str] = "transaction_id", month: str = "month") -> DataFrame:
+    """Lay rows out for a write partitioned by ``month``.
+
+    Range partitioning on (month, key...) splits a large month across many tasks
+    and files instead of sending each month to one task, and sorting within
+    each task leaves every file with a narrow, ordered key range, so Parquet
+    row-group statistics let a key-range filter skip most of the table.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    return df.repartitionByRange(month, *keys).sortWithinPartitions(month, *keys)
+
+
 def create_tables(spark: SparkSession, folder: str) -> None:
     """Replace the ledger tables in ``folder`` with empty tables of the declared schemas."""
     for name, schema in schemas.TABLES.items():
@@ -153,6 +165,8 @@ def append_rows(df: DataFrame, name: str, folder: str, now: dt.datetime | None =
     rows = apply_defaults(df, name, now)
     out = table_path(folder, name)
     if name == "ledger_transactions":
-        rows.withColumn("month", F.trunc("transaction_date", "MM")).write.mode("append").partitionBy("month").parquet(out)
+        month_clustered(rows.withColumn("month", F.trunc("transaction_date", "MM"))).write.mode("append").partitionBy(
+            "month"
+        ).parquet(out)
     else:
         rows.write.mode("append").parquet(out)

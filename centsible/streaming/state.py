@@ -6,7 +6,9 @@ of a batch of feed rows:
 1. keeps the newest version of each id within the batch;
 2. finds the months it touches: the months of its rows, plus the months
    holding an earlier version of one of its ids (a correction may move a
-   posting to another month);
+   posting to another month). That lookup reads only the id and month
+   columns, filtered to the batch's id range: files are written sorted by id
+   within each month, so row-group statistics skip the rest of the table;
 3. re-derives those months from (stored rows of those months + batch) by
    keeping the greatest ``updated_at`` per id, so an older version never
    overwrites a newer one and re-applying a batch changes nothing;
@@ -31,6 +33,7 @@ from pyspark.sql import types as T
 from centsible import schemas
 from centsible.functions.dates import month_start
 from centsible.operators.postings import latest_postings
+from centsible.sources.tables import month_clustered
 
 PART = "month"
 STORED = T.StructType(list(schemas.TRANSACTIONS.fields) + [T.StructField(PART, T.DateType(), True)])
@@ -75,8 +78,7 @@ def _overwrite_months(df: DataFrame, path: str, staging: str) -> None:
     spark = df.sparkSession
     df.write.mode("overwrite").parquet(staging)
     (
-        spark.read.parquet(staging)
-        .repartition(PART)
+        month_clustered(spark.read.parquet(staging), month=PART)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PART)
@@ -84,6 +86,15 @@ def _overwrite_months(df: DataFrame, path: str, staging: str) -> None:
     )
 
 
+def _earlier_versions(stored: DataFrame, newest: DataFrame) -> DataFrame:
+    """Stored rows holding an id that ``newest`` carries, read within the batch's id range."""
+    bounds = newest.agg(F.min("transaction_id").alias("lo"), F.max("transaction_id").alias("hi")).first()
+    if bounds["lo"] is None:
+        return stored.limit(0)
+    in_range = stored.where(F.col("transaction_id").between(bounds["lo"], bounds["hi"]))
+    return in_range.join(newest.select("transaction_id"), "transaction_id", "left_semi")
+
+
 def merge_postings(batch: DataFrame, path: str, work: str | None = None) -> list[dt.date]:
     """Merge feed rows into the month-partitioned current-state table at ``path``.
 
@@ -95,10 +106,10 @@ def merge_postings(batch: DataFrame, path: str, work: str | None = None) -> list
     staging = f"{work or path.rstrip('/') + '_staging'}/{uuid.uuid4().hex}"
     if not _exists(spark, path):
         newest.write.mode("overwrite").parquet(staging)
-        spark.read.parquet(staging).repartition(PART).write.partitionBy(PART).parquet(path)
+        month_clustered(spark.read.parquet(staging), month=PART).write.partitionBy(PART).parquet(path)
         return sorted(r[0] for r in newest.select(PART).distinct().collect())
     stored = spark.read.schema(STORED).parquet(path).select(*cols, PART)
-    earlier = stored.select("transaction_id", PART).join(newest.select("transaction_id"), "transaction_id", "left_semi")
+    earlier = _earlier_versions(stored.select("transaction_id", PART), newest)
     touched = sorted(
         r[0] for r in newest.select(PART).union(earlier.select(PART)).distinct().collect() if r[0] is not None
     )
@@ -141,7 +152,7 @@ def _same_keys(keys: list[str], left: DataFrame, right: DataFrame):
     return cond
 
 
-def replace_months(rows: DataFrame, path: str, months: list[dt.date], first: bool) -> None:
+def replace_months(rows: DataFrame, path: str, months: list[dt.date], first: bool, keys: list[str] | None = None) -> None:
     """Swap in new content for whole month partitions of a derived table.
 
     A month left with no rows gets one placeholder row (``_placeholder``
@@ -164,7 +175,9 @@ def replace_months(rows: DataFrame, path: str, months: list[dt.date], first: boo
     )
     staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
     filled.write.mode("overwrite").parquet(staging)
-    out = spark.read.parquet(staging).repartition(PART).write.partitionBy(PART).mode("overwrite")
+    staged = spark.read.parquet(staging)
+    out = month_clustered(staged, [k for k in (keys or []) if k != PART] or ["_placeholder"], month=PART)
+    out = out.write.partitionBy(PART).mode("overwrite")
     if not first:
         out = out.option("partitionOverwriteMode", "dynamic")
     out.parquet(path)
@@ -202,7 +215,7 @@ def refresh_keyed(
     newest = latest_postings(batch.select(*[f.name for f in schemas.TRANSACTIONS.fields]))
     groups = newest.select(*[v.alias(k) for k, v in group_of.items()])
     if _exists(spark, current):
-        old = read_current(spark, current).join(newest.select("transaction_id"), "transaction_id", "left_semi")
+        old = _earlier_versions(read_current(spark, current), newest)
         groups = groups.unionByName(old.select(*[v.alias(k) for k, v in group_of.items()]))
     groups_path = f"{table.rstrip('/')}_staging/groups-{uuid.uuid4().hex}"
     groups.distinct().write.mode("overwrite").parquet(groups_path)
@@ -220,5 +233,5 @@ def refresh_keyed(
         before = read_derived(spark, table, columns).where(F.col(PART).isin(months))
         carried = before.join(touched, _same_keys(keys, before, touched), "left_anti")
         kept = carried.unionByName(recomputed.select(*columns))
-    replace_months(kept.select(*columns), table, months, first)
+    replace_months(kept.select(*columns), table, months, first, keys)
     record_batch(spark, log, batch_id)

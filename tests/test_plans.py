@@ -84,3 +84,27 @@ def test_trend_totals_equal_categorised_debits(spark, folder):
         .first()[0]
     )
     assert trends == direct
+
+
+def test_current_state_files_are_id_sorted_and_lookup_is_bounded(spark, data_dir, tmp_path):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from centsible.streaming import state
+
+    L = read_ledger(spark, f"{data_dir}/odd")
+    current = str(tmp_path / "current")
+    maintain.upsert_postings(L.transactions, current)
+    files = glob.glob(f"{current}/month=*/*.parquet")
+    assert files
+    for f in files:
+        ids = [i for i in pq.read_table(f, columns=["transaction_id"]).column(0).to_pylist() if i is not None]
+        assert ids == sorted(ids)
+    batch_rows = L.transactions.where("transaction_id % 2 = 0")
+    stored = spark.read.schema(state.STORED).parquet(current).select("transaction_id", "month")
+    earlier = state._earlier_versions(stored, batch_rows)
+    text = formatted(earlier)
+    assert "GreaterThanOrEqual(transaction_id" in text and "LessThanOrEqual(transaction_id" in text
+    want = {r[0] for r in batch_rows.select("transaction_id").distinct().collect()}
+    assert {r[0] for r in earlier.select("transaction_id").distinct().collect()} == want
