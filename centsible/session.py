@@ -72,14 +72,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder; a private scratch folder only when the session names none.
+    """The shared checkpoint folder; a private scratch folder only for a local-mode session.
 
-    On a cluster ``spark.checkpoint.dir`` names storage every executor can
-    reach and is used as is. A local session without it (tests, a laptop)
-    gets a fresh folder under the system temp directory.
+    On a cluster ``spark.checkpoint.dir`` (or the context's checkpoint
+    folder) must name storage every executor can reach, and it is used as
+    is; without one this raises rather than writing job state to one
+    machine's disk. A local-mode session without it (tests, a laptop) gets a
+    fresh folder under the system temp directory.
     """
     base = checkpoint_dir(spark) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
         import tempfile
 
         base = tempfile.mkdtemp(prefix="centsible-")
