@@ -108,3 +108,26 @@ def test_current_state_files_are_id_sorted_and_lookup_is_bounded(spark, data_dir
     assert "GreaterThanOrEqual(transaction_id" in text and "LessThanOrEqual(transaction_id" in text
     want = {r[0] for r in batch_rows.select("transaction_id").distinct().collect()}
     assert {r[0] for r in earlier.select("transaction_id").distinct().collect()} == want
+
+
+def test_all_households_equal_separate_runs(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from centsible.operators import anomalies, merchants, spending
+
+    L = read_ledger(spark, f"{data_dir}/odd")
+    as_of = "2025-10-15"
+    ops = {
+        "budget_variance": lambda p, b: budgets.budget_variance(p, L.categories, b, as_of),
+        "top_merchants": lambda p, b: merchants.top_merchants(p),
+        "spending_anomalies": lambda p, b: anomalies.spending_anomalies(p, L.categories),
+        "top_expenses": lambda p, b: report.top_expenses(p, L.categories, as_of),
+        "monthly_spending_trends": lambda p, b: spending.monthly_spending_trends(p, L.categories),
+    }
+    busiest = [r[0] for r in L.postings.groupBy("household_id").count().orderBy(F.desc("count")).limit(3).collect()]
+    for name, op in ops.items():
+        together = op(L.postings, L.budgets)
+        for h in busiest:
+            alone = op(L.postings.where(F.col("household_id") == h), L.budgets.where(F.col("household_id") == h))
+            part = together.where(F.col("household_id") == h)
+            assert sorted(spark_rows(part), key=_row_key) == sorted(spark_rows(alone), key=_row_key), (name, h)
