@@ -60,7 +60,7 @@ def export_datasets(
 
 
 def with_current_state(ledger: Ledger) -> Ledger:
-    """The same ledger with its postings materialised once as a month-partitioned current-state table.
+    """The same ledger with its postings materialised once as a current-state table (month, id block).
 
     Jobs that derive several datasets from the postings pay the
     de-duplication shuffle once; every dataset then reads the table, with
@@ -70,17 +70,11 @@ def with_current_state(ledger: Ledger) -> Ledger:
     """
     if ledger.current is not None:
         return ledger
-    from centsible.functions.dates import month_start
     from centsible.sources.tables import Ledger as _Ledger
-    from centsible.sources.tables import month_clustered
+    from centsible.streaming import state
 
     path = f"{job_folder(ledger.spark, 'current_postings')}/transactions"
-    (
-        month_clustered(ledger.postings.withColumn("month", month_start(F.col("transaction_date"))))
-        .write.mode("overwrite")
-        .partitionBy("month")
-        .parquet(path)
-    )
+    state.write_state(state.with_layout(ledger.postings), path)
     return _Ledger(ledger.spark, ledger.folder, path)
 
 

@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centsible import schemas
-from centsible.functions.dates import month_start
 from centsible.operators import accounts as acc
 from centsible.operators import hierarchy as hier
 from centsible.operators import quality as qa
 from centsible.operators.postings import latest_postings
 from centsible.session import job_folder
-from centsible.sources.tables import apply_defaults, month_clustered, read_table
+from centsible.sources.tables import apply_defaults, read_table
+from centsible.streaming import state
 
 COUNTS_SCHEMA = "table_name string, rows_in bigint, rows_superseded bigint, rows_rejected bigint, rows_loaded bigint"
 
@@ -55,7 +55,7 @@ def label_rows(df: DataFrame, table: str, raw: dict[str, DataFrame]) -> DataFram
 def ledger_load(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Load the seven ledger tables from ``source`` into clean tables under ``target``.
 
-    Writes ``target/<table>`` (transactions partitioned by booking month),
+    Writes ``target/<table>`` (transactions partitioned by booking month and id block),
     ``target/_quarantine/<table>`` (rejected rows with their reasons), and
     registers the ``category_hierarchy`` and ``account_activity`` views over
     the clean tables. Returns one row of counts per table.
@@ -70,9 +70,7 @@ def ledger_load(spark: SparkSession, source: str, target: str) -> DataFrame:
         staged = spark.read.parquet(staging)
         clean = staged.where(F.size("_reasons") == 0).drop("_reasons")
         if t == "ledger_transactions":
-            month_clustered(clean.withColumn("month", month_start(F.col("transaction_date")))).write.mode(
-                "overwrite"
-            ).partitionBy("month").parquet(f"{target}/{t}")
+            state.write_state(state.with_layout(clean), f"{target}/{t}", mode="overwrite")
         else:
             clean.write.mode("overwrite").parquet(f"{target}/{t}")
         staged.where(F.size("_reasons") > 0).write.mode("overwrite").parquet(f"{target}/_quarantine/{t}")

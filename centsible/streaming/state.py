@@ -1,24 +1,27 @@
 """Current-state tables kept right under repeated, partial and late input.
 
-The posting table is stored as Parquet partitioned by booking month. A merge
-of a batch of feed rows:
+The posting table is stored as Parquet partitioned by booking month and id
+block (``floor(transaction_id / ID_BLOCK_SIZE)``), range-split and sorted by
+id within each partition. Month filters of readers prune directories; the
+block level keeps the rewrite of a merge small when new postings carry new
+ids. A merge of a batch of feed rows:
 
 1. keeps the newest version of each id within the batch;
-2. finds the months it touches: the months of its rows, plus the months
-   holding an earlier version of one of its ids (a correction may move a
-   posting to another month). That lookup reads only the id and month
-   columns, filtered to the batch's id range: files are written sorted by id
-   within each month, so row-group statistics skip the rest of the table;
-3. re-derives those months from (stored rows of those months + batch) by
-   keeping the greatest ``updated_at`` per id, so an older version never
-   overwrites a newer one and re-applying a batch changes nothing;
+2. finds the (month, block) partitions it touches: those of its rows, plus
+   those holding an earlier version of one of its ids (a correction may move
+   a posting to another month). That lookup reads only the id and partition
+   columns, filtered to the batch's id range, so row-group statistics of the
+   id-sorted files skip the rest of the table;
+3. re-derives those partitions from (their stored rows + batch) by keeping
+   the greatest ``updated_at`` per id, so an older version never overwrites a
+   newer one and re-applying a batch changes nothing;
 4. writes the result to a staging folder beside the table (which cuts the
-   lineage to the table being replaced) and swaps in only the touched month
+   lineage to the table being replaced) and swaps in only the touched
    partitions with a dynamic partition overwrite.
 
-A month left with no posting keeps one placeholder row with a NULL id so the
-partition is replaced rather than left stale; readers drop it. Each step is
-idempotent, so a batch re-run after a crash converges to the same table.
+A touched partition left with no posting keeps one placeholder row with a
+NULL id so it is replaced rather than left stale; readers drop it. Each step
+is idempotent, so a batch re-run after a crash converges to the same table.
 """
 
 from __future__ import annotations
@@ -36,7 +39,34 @@ from centsible.operators.postings import latest_postings
 from centsible.sources.tables import month_clustered
 
 PART = "month"
-STORED = T.StructType(list(schemas.TRANSACTIONS.fields) + [T.StructField(PART, T.DateType(), True)])
+BLOCK = "id_block"
+# Ids per block: a block of one month is a partition of its own, so a merge
+# rewrites only the (month, block) partitions holding ids it changes.
+ID_BLOCK_SIZE = 1 << 24
+STORED = T.StructType(
+    list(schemas.TRANSACTIONS.fields) + [T.StructField(PART, T.DateType(), True), T.StructField(BLOCK, T.LongType(), True)]
+)
+
+
+def with_layout(postings: DataFrame) -> DataFrame:
+    """Add the partition columns of the current-state table: booking month and id block."""
+    return postings.withColumn(PART, month_start(F.col("transaction_date"))).withColumn(
+        BLOCK, F.floor(F.col("transaction_id") / F.lit(ID_BLOCK_SIZE)).cast("long")
+    )
+
+
+def write_state(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write rows carrying the partition columns as a current-state table (or replace touched partitions).
+
+    With ``mode="dynamic"`` only the (month, block) partitions present in
+    ``rows`` are replaced; other partitions are left as they are.
+    """
+    out = month_clustered(rows, month=PART).write.partitionBy(PART, BLOCK)
+    if mode == "dynamic":
+        out = out.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        out = out.mode(mode)
+    out.parquet(path)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -57,7 +87,7 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
 def read_current_partitioned(spark: SparkSession, path: str) -> DataFrame:
     """The current-state table with its ``month`` partition column, for analysis."""
     df = spark.read.schema(STORED).parquet(path)
-    return df.where(F.col("transaction_id").isNotNull())
+    return df.where(F.col("transaction_id").isNotNull()).drop(BLOCK)
 
 
 def read_months(spark: SparkSession, path: str, months: list[dt.date]) -> DataFrame:
@@ -67,23 +97,10 @@ def read_months(spark: SparkSession, path: str, months: list[dt.date]) -> DataFr
     return df.where(F.col("transaction_id").isNotNull()).select(*cols)
 
 
-def _placeholders(spark: SparkSession, months: list[dt.date], cols: list[str]) -> DataFrame:
-    rows = spark.createDataFrame([(m,) for m in months], f"{PART} date")
-    return rows.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.TRANSACTIONS.fields], PART).select(
-        *cols
-    )
-
-
-def _overwrite_months(df: DataFrame, path: str, staging: str) -> None:
-    spark = df.sparkSession
-    df.write.mode("overwrite").parquet(staging)
-    (
-        month_clustered(spark.read.parquet(staging), month=PART)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PART)
-        .parquet(path)
-    )
+def _placeholders(touched: DataFrame, cols: list[str]) -> DataFrame:
+    keep = {PART, BLOCK}
+    nulls = [F.col(f.name) if f.name in keep else F.lit(None).cast(f.dataType).alias(f.name) for f in STORED.fields]
+    return touched.select(*nulls).select(*cols)
 
 
 def _earlier_versions(stored: DataFrame, newest: DataFrame) -> DataFrame:
@@ -96,37 +113,39 @@ def _earlier_versions(stored: DataFrame, newest: DataFrame) -> DataFrame:
 
 
 def merge_postings(batch: DataFrame, path: str, work: str | None = None) -> list[dt.date]:
-    """Merge feed rows into the month-partitioned current-state table at ``path``.
+    """Merge feed rows into the current-state table at ``path``, partitioned by month and id block.
 
-    Returns the touched months (a short list, bounded by the ledger's span).
+    Only the (month, block) partitions holding a new version or an earlier
+    version of a batch id are rewritten. Returns the touched months (a short
+    list, bounded by the ledger's span).
     """
     spark = batch.sparkSession
     cols = [f.name for f in schemas.TRANSACTIONS.fields]
-    newest = latest_postings(batch.select(*cols)).withColumn(PART, month_start(F.col("transaction_date")))
+    keys = [PART, BLOCK]
+    newest = with_layout(latest_postings(batch.select(*cols)))
     staging = f"{work or path.rstrip('/') + '_staging'}/{uuid.uuid4().hex}"
     if not _exists(spark, path):
         newest.write.mode("overwrite").parquet(staging)
-        month_clustered(spark.read.parquet(staging), month=PART).write.partitionBy(PART).parquet(path)
+        write_state(spark.read.parquet(staging), path)
         return sorted(r[0] for r in newest.select(PART).distinct().collect())
-    stored = spark.read.schema(STORED).parquet(path).select(*cols, PART)
-    earlier = _earlier_versions(stored.select("transaction_id", PART), newest)
-    touched = sorted(
-        r[0] for r in newest.select(PART).union(earlier.select(PART)).distinct().collect() if r[0] is not None
-    )
-    if not touched:
+    stored = spark.read.schema(STORED).parquet(path).select(*cols, *keys)
+    earlier = _earlier_versions(stored.select("transaction_id", *keys), newest)
+    # The touched partitions: at most one row per (month, block) of the table, written once.
+    touched_path = f"{staging}-touched"
+    newest.select(*keys).union(earlier.select(*keys)).where(F.col(PART).isNotNull()).distinct().write.parquet(touched_path)
+    touched = spark.read.parquet(touched_path)
+    months = sorted(r[0] for r in touched.select(PART).distinct().collect())
+    if not months:
         return []
-    before = stored.where(F.col(PART).isin(touched) & F.col("transaction_id").isNotNull())
-    merged = latest_postings(before.select(*cols).unionByName(newest.select(*cols))).withColumn(
-        PART, month_start(F.col("transaction_date"))
-    )
-    filled = merged.unionByName(_placeholders(spark, touched, cols + [PART]))
-    # Placeholders only survive for months that would otherwise be empty.
-    nonempty = merged.select(PART).distinct().withColumn("_has", F.lit(True))
-    filled = filled.join(F.broadcast(nonempty), PART, "left").where(
-        F.col("transaction_id").isNotNull() | F.col("_has").isNull()
-    ).drop("_has")
-    _overwrite_months(filled.select(*cols, PART), path, staging)
-    return touched
+    # The month list prunes directories statically; the join keeps only touched blocks.
+    before = stored.where(F.col(PART).isin(months) & F.col("transaction_id").isNotNull()).join(touched, keys, "left_semi")
+    merged = with_layout(latest_postings(before.select(*cols).unionByName(newest.select(*cols))))
+    # A touched partition left with no posting keeps one placeholder row, so it is replaced rather than left stale.
+    empty = touched.join(merged.select(*keys).distinct(), keys, "left_anti")
+    filled = merged.select(*cols, *keys).unionByName(_placeholders(empty, cols + keys))
+    filled.write.mode("overwrite").parquet(staging)
+    write_state(spark.read.parquet(staging), path, mode="dynamic")
+    return months
 
 
 def batch_applied(spark: SparkSession, log_path: str, batch_id: str) -> bool:

@@ -262,3 +262,21 @@ def test_share_of_wallet_matches_reference_sql(spark, odd, data_dir):
 
     df = insights.category_share_of_wallet(odd.postings, odd.categories)
     assert_same(df, duck(f"{data_dir}/odd"), insights.CATEGORY_SHARE_OF_WALLET_SQL)
+
+
+def test_merge_rewrites_only_touched_id_blocks(spark, odd, tmp_path, monkeypatch):
+    import glob
+    import os
+
+    monkeypatch.setattr(state, "ID_BLOCK_SIZE", 5000)
+    current = str(tmp_path / "current")
+    feed = odd.transactions
+    top = feed.agg(F.max("transaction_id")).first()[0]
+    state.merge_postings(feed.where(F.col("transaction_id") < top - 100), current)
+    before = {f: os.path.getmtime(f) for f in glob.glob(f"{current}/month=*/id_block=*/*.parquet")}
+    state.merge_postings(feed.where(F.col("transaction_id") >= top - 100), current)
+    after = set(glob.glob(f"{current}/month=*/id_block=*/*.parquet"))
+    kept = [f for f in before if f in after and os.path.getmtime(f) == before[f]]
+    blocks = {f.split("id_block=")[1].split("/")[0] for f in before}
+    assert len(blocks) > 1 and len(kept) > len(before) // 2  # most partitions were not rewritten
+    same_rows(state.read_current(spark, current), latest_postings(feed))

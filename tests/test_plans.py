@@ -96,7 +96,7 @@ def test_current_state_files_are_id_sorted_and_lookup_is_bounded(spark, data_dir
     L = read_ledger(spark, f"{data_dir}/odd")
     current = str(tmp_path / "current")
     maintain.upsert_postings(L.transactions, current)
-    files = glob.glob(f"{current}/month=*/*.parquet")
+    files = glob.glob(f"{current}/month=*/id_block=*/*.parquet")
     assert files
     for f in files:
         ids = [i for i in pq.read_table(f, columns=["transaction_id"]).column(0).to_pylist() if i is not None]
