@@ -41,7 +41,12 @@ def _scored(rows: DataFrame) -> DataFrame:
 
 def spending_anomalies(postings: DataFrame, categories: DataFrame, threshold: float = 2.0, n: int = 50) -> DataFrame:
     """Per household, the n debits furthest from their category mean, beyond ``threshold`` deviations."""
-    scored = _scored(debits(postings)).where(F.abs(F.col("_z")) > threshold)
+    return top_anomalies(_scored(debits(postings)), categories, threshold, n)
+
+
+def top_anomalies(scored: DataFrame, categories: DataFrame, threshold: float = 2.0, n: int = 50) -> DataFrame:
+    """The anomaly list from debits carrying ``_z`` and ``category_avg``: per household the n largest |z| beyond ``threshold``."""
+    scored = scored.where(F.abs(F.col("_z")) > threshold)
     scored = scored.join(categories.select("category_id", "category_name"), "category_id")
     w = Window.partitionBy("household_id").orderBy(F.abs(F.col("_z")).desc(), F.col("transaction_id").asc())
     return (

@@ -11,8 +11,8 @@ whole), so a micro-batch replayed after a failure changes nothing twice.
 * :func:`monthly_category_totals` also keeps debit totals per household,
   month and category, amending past months for late and corrected postings.
 * :func:`budget_alert_stream` also keeps the as_of month's budget alerts.
-* :func:`anomaly_stream` also keeps per-category statistics and the
-  anomaly list of the households a batch touched.
+* :func:`anomaly_stream` also keeps exact per-category sums, each
+  category's extreme debits and the per-household anomaly list.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from centsible.operators import anomalies as anom
 from centsible.operators import budgets as bud
 from centsible.operators import report as rep
 from centsible.operators.postings import debits, latest_postings
-from centsible.streaming import state
+from centsible.streaming import extremes, state
 
 
 def feed_stream(spark: SparkSession, feed: str, max_files: int = 1) -> DataFrame:
@@ -125,12 +125,6 @@ def budget_alert_stream(
     return spark.read.parquet(alerts)
 
 
-STATS_COLUMNS = ["household_id", "category_id", "n", "category_avg", "sd"]
-ANOMALY_COLUMNS = [
-    "transaction_id", "household_id", "transaction_date", "category_name", "amount", "merchant", "category_avg", "z_score"
-]
-
-
 def anomaly_stream(
     spark: SparkSession,
     feed: str,
@@ -145,35 +139,25 @@ def anomaly_stream(
 ) -> DataFrame:
     """The per-household anomaly list kept current while statistics shift.
 
-    A batch touches the (household, category) groups of its debits, new and
-    superseded. Their statistics are recomputed from the current state and
-    stored; the anomaly list of every touched household is rebuilt from its
-    debits and the stored statistics; other households keep their rows.
+    Per (household, category) the job keeps exact sums and the n lowest and
+    n highest debits (``streaming.extremes``), one snapshot per micro-batch
+    under ``stats``. A batch changes the sums by its new and superseded debit
+    versions and rebuilds the lists of the households it touches from the
+    stored extremes, without reading their postings again. ``anomalies``
+    holds the latest list.
     """
+    log = f"{stats.rstrip('/')}_snapshots"
 
-    def apply(df: DataFrame, _: int) -> None:
-        newest = latest_postings(df.select(*[f.name for f in schemas.TRANSACTIONS.fields]))
-        touched = newest.select("household_id")
-        if state._exists(spark, current):
-            old = state.read_current(spark, current).join(newest.select("transaction_id"), "transaction_id", "left_semi")
-            touched = touched.unionByName(old.select("household_id"))
-        # Materialise the touched households before the merge replaces the files they are read from.
-        hh_path = f"{anomalies.rstrip('/')}_staging/households"
-        touched.distinct().write.mode("overwrite").parquet(hh_path)
-        households = spark.read.parquet(hh_path)
+    def apply(df: DataFrame, batch_id: int) -> None:
+        sid = f"{batch_id:012d}"
+        target = f"{stats.rstrip('/')}/snapshot={sid}"
+        if not state.batch_applied(spark, log, sid):
+            previous = extremes.latest_snapshot(spark, log)
+            prev_path = f"{stats.rstrip('/')}/snapshot={previous}" if previous else None
+            extremes.advance(spark, df, current, prev_path, target, categories, threshold, n)
+            state.record_batch(spark, log, sid)
         state.merge_postings(df, current)
-        scope = state.read_current(spark, current).join(households, "household_id", "left_semi")
-        fresh_stats = anom.category_stats(debits(scope)).select(
-            "household_id", "category_id", "n", "category_avg", F.col("_sd").alias("sd")
-        )
-        if state._exists(spark, stats):
-            kept = spark.read.parquet(stats).join(households, "household_id", "left_anti")
-            fresh_stats = kept.unionByName(fresh_stats)
-        _replace_table(fresh_stats.select(*STATS_COLUMNS), stats)
-        listed = anom.spending_anomalies(scope, categories, threshold, n)
-        if state._exists(spark, anomalies):
-            listed = spark.read.parquet(anomalies).join(households, "household_id", "left_anti").unionByName(listed)
-        _replace_table(listed.select(*ANOMALY_COLUMNS), anomalies)
+        _replace_table(spark.read.parquet(f"{target}/list").select(*extremes.LIST_COLUMNS), anomalies)
 
     run_stream(spark, feed, checkpoint, apply, max_files)
     return spark.read.parquet(anomalies)

@@ -280,3 +280,57 @@ def test_merge_rewrites_only_touched_id_blocks(spark, odd, tmp_path, monkeypatch
     blocks = {f.split("id_block=")[1].split("/")[0] for f in before}
     assert len(blocks) > 1 and len(kept) > len(before) // 2  # most partitions were not rewritten
     same_rows(state.read_current(spark, current), latest_postings(feed))
+
+
+def test_anomaly_stream_keeps_extremes_through_corrections_and_restart(spark, odd, tmp_path):
+    import glob
+
+    from pyspark.sql import Window
+
+    from centsible.operators import anomalies
+
+    cols = [f.name for f in schemas.TRANSACTIONS.fields]
+    current = latest_postings(odd.transactions)
+    # Corrections made up for the test: the largest debit of each busy group shrinks tenfold,
+    # one debit turns into a credit, and an older version of a posting arrives late and must lose.
+    w = Window.partitionBy("household_id", "category_id").orderBy(F.col("amount").desc(), "transaction_id")
+    tops = current.where((F.col("transaction_type") == "debit") & F.col("category_id").isNotNull()).withColumn(
+        "_r", F.row_number().over(w)
+    ).where("_r = 1").orderBy(F.desc("amount")).limit(8)
+    later = F.col("updated_at") + F.expr("INTERVAL 1 DAY")
+    shrunk = tops.withColumn("amount", F.round(F.col("amount") / 10, 2).cast("decimal(12,2)")).withColumn("updated_at", later)
+    ids = [r[0] for r in tops.select("transaction_id").collect()]
+    flipped = current.where((F.col("transaction_type") == "debit") & ~F.col("transaction_id").isin(ids)).orderBy(
+        F.desc("amount")
+    ).limit(1).withColumn("transaction_type", F.lit("credit")).withColumn("updated_at", later)
+    stale = current.where(~F.col("transaction_id").isin(ids)).orderBy("transaction_id").limit(3).withColumn(
+        "amount", F.lit(99999).cast("decimal(12,2)")
+    ).withColumn("updated_at", F.col("updated_at") - F.expr("INTERVAL 10 DAYS"))
+    fixes = shrunk.select(*cols).unionByName(flipped.select(*cols)).unionByName(stale.select(*cols))
+
+    feed_dir, base = tmp_path / "feed", str(tmp_path)
+    parts = maintain.arrival_batches(odd.transactions, 3)
+
+    def run():
+        return streams.anomaly_stream(
+            spark, f"{feed_dir}/*", odd.categories, f"{base}/cur", f"{base}/stats", f"{base}/anom", f"{base}/chk"
+        )
+
+    for i, part in enumerate(parts[:2]):
+        part.coalesce(1).write.parquet(str(feed_dir / f"b{i}"))
+    run()
+    parts[2].coalesce(1).write.parquet(str(feed_dir / "b2"))
+    fixes.coalesce(1).write.parquet(str(feed_dir / "b3"))
+    parts[1].coalesce(1).write.parquet(str(feed_dir / "b4"))  # a re-delivered file: copies change nothing
+    got = {r["transaction_id"]: r for r in run().collect()}
+
+    final = latest_postings(odd.transactions.select(*cols).unionByName(fixes))
+    want = {r["transaction_id"]: r for r in anomalies.spending_anomalies(final, odd.categories).collect()}
+    assert set(got) == set(want) and len(want) > 0
+    refills = sum(spark.read.parquet(p).count() for p in glob.glob(f"{base}/stats/snapshot=*/_refill"))
+    assert refills > 0  # some group lost a stored extreme and was read back
+    for t, r in want.items():
+        g = got[t]
+        assert (g["household_id"], g["amount"], g["category_name"]) == (r["household_id"], r["amount"], r["category_name"])
+        assert abs(g["category_avg"] - r["category_avg"]) <= 1e-9 * max(1.0, abs(r["category_avg"]))
+        assert abs(float(g["z_score"]) - float(r["z_score"])) <= 0.0100001
