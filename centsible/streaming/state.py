@@ -221,8 +221,9 @@ def refresh_keyed(
 
     ``group_of`` maps each key to its expression over a posting; a group is
     touched when the batch holds a new version of one of its postings or
-    supersedes one. Touched groups are recomputed with ``compute`` over the
-    current postings of their months; other rows of those months are carried
+    supersedes one. Touched groups are recomputed with ``compute`` over their
+    own current postings (``compute`` must derive each group's rows from that
+    group's postings alone); other rows of the touched months are carried
     over unchanged and other months are not rewritten. A batch id already in
     the table's applied-batch log is skipped.
     """
@@ -244,7 +245,15 @@ def refresh_keyed(
     if not months:
         record_batch(spark, log, batch_id)
         return
-    fresh = compute(read_months(spark, current, months))
+    # A group's rows depend only on its own postings, so only the postings of touched groups are read into compute.
+    postings = read_months(spark, current, months)
+    tagged = postings.select("*", *[v.alias(f"_g_{k}") for k, v in group_of.items()])
+    in_scope = tagged.join(
+        touched.select(*[F.col(k).alias(f"_t_{k}") for k in group_of]),
+        [F.col(f"_g_{k}").eqNullSafe(F.col(f"_t_{k}")) for k in group_of],
+        "left_semi",
+    ).select(*postings.columns)
+    fresh = compute(in_scope)
     recomputed = fresh.join(touched, _same_keys(keys, fresh, touched), "left_semi")
     if first:
         kept = recomputed
