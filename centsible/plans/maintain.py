@@ -18,7 +18,6 @@ from centsible import schemas
 from centsible.functions.dates import month_start
 from centsible.operators import budgets as bud
 from centsible.operators import savings as sav
-from centsible.operators.postings import latest_postings
 from centsible.session import job_folder
 from centsible.sources.tables import month_clustered, read_ledger
 from centsible.streaming import state
