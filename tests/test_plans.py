@@ -131,3 +131,12 @@ def test_all_households_equal_separate_runs(spark, data_dir):
             alone = op(L.postings.where(F.col("household_id") == h), L.budgets.where(F.col("household_id") == h))
             part = together.where(F.col("household_id") == h)
             assert sorted(spark_rows(part), key=_row_key) == sorted(spark_rows(alone), key=_row_key), (name, h)
+
+
+def test_exact_percentiles_split_groups_by_range(spark, folder):
+    df = batch.amount_percentiles(spark, folder)
+    df.collect()
+    text = plan(df)
+    assert "rangepartitioning(household_id" in text
+    assert "percentile(" not in text  # no per-group buffer of values
+    assert "ReusedExchange" in text  # chunk totals and rows come from one range partitioning
