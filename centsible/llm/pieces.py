@@ -1,14 +1,19 @@
 """SentencePiece encoding and decoding by a streaming Viterbi search.
 
-The best split of a text into vocabulary pieces has the largest sum of piece
-scores. The search reads a text once, character by character, and keeps only a
-window as long as the longest piece. Each place in the window points back to the
-start of its best last piece. Once all places that a later piece can still start
-from lead back through one common boundary, nothing after it can change the
-split before it: the ids up to there are committed and forgotten.
-
-No piece crosses from a letter to a following blank, so every word start is such
-a boundary, and a word's ids are the same wherever it stands. Tasks remember the
+The vocabulary is a merge vocabulary: encoding a text joins neighbouring pieces,
+best score first, until nothing can be joined. Two pieces can stand side by side
+in the outcome only if joining their characters alone gives just these two, and
+one single split of a text has such neighbours throughout. So the search scores a
+step from piece to piece as possible or not, and finds the library's ids in one
+pass over the characters, without a queue of merges over the whole text.
+
+Each place points back to the start of its last piece, and only a window as long
+as the longest piece is kept. Once all places that a later piece can still start
+from lead back through one common boundary, nothing after it can change the split
+before it: the ids up to there are committed and forgotten.
+
+No piece crosses the end of a word, so that is always such a boundary, and a
+word's ids are the same wherever it stands. Tasks remember the
 words they have met.
 """
 
@@ -28,69 +33,90 @@ from centsible.llm.staging import read_table
 
 BLANK = "▁"  # stands for a space in the vocabulary
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6  # kinds of pieces in a model file
-WORDS = 400_000  # words that a Python worker remembers
+# Blanks and the letters after them, or the other signs; checked against the vocabulary before use.
+WORD = re.compile(f"{BLANK}*[^\\W\\d_²]+|{BLANK}*(?:[^\\w{BLANK}]|[\\d_²])+|{BLANK}+")
+WORDS = 800_000  # words that a Python worker remembers
 
 
 class PieceModel:
-    """Pieces and scores of a SentencePiece model file with byte fallback."""
+    """Pieces and scores of a SentencePiece model file of the merging kind, with byte fallback."""
 
     def __init__(self, model: bytes):
         from sentencepiece import sentencepiece_model_pb2
 
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
-        self.pieces = [p.piece for p in proto.pieces]
-        known = [(i, p) for i, p in enumerate(proto.pieces) if p.type in (NORMAL, USER_DEFINED)]
-        self.found = {p.piece: (p.score, i) for i, p in known}
-        self.longest = max(len(p.piece) for _, p in known)
-        self.unknown = min(p.score for _, p in known) - 10  # a character outside the vocabulary, spelt in bytes
+        known = {p.piece: (i, p.score) for i, p in enumerate(proto.pieces) if p.type in (NORMAL, USER_DEFINED)}
+        self.id = {piece: i for piece, (i, _) in known.items()}
+        self.score = {piece: score for piece, (_, score) in known.items()}
+        self.endings = {piece[k:] for piece in known for k in range(len(piece))}
+        self.longest = max(map(len, known))
         self.byte = {int(p.piece[1:-1], 16): i for i, p in enumerate(proto.pieces) if p.type == BYTE}
-        self.bytes_of = {i: bytes([b]) for b, i in self.byte.items()} | {i: p.piece.replace(BLANK, " ").encode() for i, p in known}
+        self.bytes_of = {i: bytes([b]) for b, i in self.byte.items()} | {i: piece.replace(BLANK, " ").encode() for piece, i in self.id.items()}
         self.prefix = proto.normalizer_spec.add_dummy_prefix
-        crossing = re.compile(f"[^{BLANK}]{BLANK}")
-        self.by_word = not any(crossing.search(p.piece) for _, p in known)
+        self.by_word = not any(len(WORD.findall(piece)) > 1 for piece in known)
         self._words: dict[str, bytes] = {}
+        self._neighbours: dict[tuple[str, str], bool] = {}
+
+    def joined(self, text: str) -> list[str]:
+        """The pieces of a short text by joining neighbours, best score first."""
+        parts = list(text)
+        while True:
+            scores = [(self.score[a + b], -k) for k, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.score]
+            if not scores:
+                return parts
+            k = -max(scores)[1]
+            parts[k : k + 2] = [parts[k] + parts[k + 1]]
+
+    def side_by_side(self, left: str, right: str) -> bool:
+        """Whether the two pieces stay apart; ``left`` is empty at the start of a text."""
+        known = self._neighbours.get((left, right))
+        if known is None:
+            if len(self._neighbours) >= WORDS:
+                self._neighbours.clear()
+            known = self._neighbours[left, right] = self.joined(left + right) == ([left, right] if left else [right])
+        return known
 
     def viterbi(self, characters: Iterable[str]) -> Iterator[list[int]]:
         """Ids of a character stream, in lists committed as soon as they are certain."""
-        longest, found = self.longest, self.found
-        text = ""  # characters since the last committed boundary
-        best, back = [0.0], [(0, -1)]  # for each place there: best score, and start and id of its last piece
+        ids, endings, neighbours = self.id, self.endings, self._neighbours
+        text, end = "", 0  # characters since the last committed boundary
+        last, back = [""], [0]  # for each place there: the piece that ends in it, and where that starts
         for c in characters:
             text += c
-            end = len(text)
-            top, last = None, (0, -1)
-            for start in range(max(0, end - longest), end):
-                piece = found.get(text[start:end])
-                if piece is None:
-                    if end - start > 1:
-                        continue
-                    piece = (self.unknown, -1)
-                score = best[start] + piece[0]
-                if top is None or score > top:
-                    top, last = score, (start, piece[1])
-            best.append(top)
-            back.append(last)
-            if end % longest == 0:
+            start = end
+            end += 1
+            piece = c
+            while piece in endings:
+                if piece in ids:
+                    pair = last[start], piece
+                    if neighbours[pair] if pair in neighbours else self.side_by_side(*pair):
+                        break
+                start -= 1
+                piece = text[start:end] if start >= 0 else ""
+            else:  # no piece ends here: a character outside the vocabulary
+                start, piece = end - 1, c
+            last.append(piece)
+            back.append(start)
+            if end >= 2 * self.longest and end % self.longest == 0:
                 # Places a later piece can start from; follow all paths back until they meet.
-                paths = set(range(max(0, end - longest + 1), end + 1))
+                paths = set(range(end - self.longest + 1, end + 1))
                 while len(paths) > 1:
                     place = max(paths)
                     paths.remove(place)
-                    paths.add(back[place][0])
+                    paths.add(back[place])
                 if meet := paths.pop():
-                    yield self._ids(text, back, meet)
-                    text, base = text[meet:], best[meet]
-                    best = [x - base for x in best[meet:]]
-                    back = [(start - meet, piece) for start, piece in back[meet:]]
+                    yield self._ids(last, back, meet)
+                    text, last, back = text[meet:], last[meet:], [max(0, start - meet) for start in back[meet:]]
+                    end -= meet
         if text:
-            yield self._ids(text, back, len(text))
+            yield self._ids(last, back, len(text))
 
-    def _ids(self, text: str, back: list[tuple[int, int]], end: int) -> list[int]:
+    def _ids(self, last: list[str], back: list[int], end: int) -> list[int]:
         out: list[int] = []
         while end:
-            start, piece = back[end]
-            out.extend([piece] if piece >= 0 else [self.byte[b] for b in reversed(text[start:end].encode("utf-8", "surrogatepass"))])
-            end = start
+            piece = last[end]
+            out.extend([self.id[piece]] if piece in self.id else [self.byte[b] for b in reversed(piece.encode("utf-8", "surrogatepass"))])
+            end = back[end]
         return out[::-1]
 
     def _word(self, word: str) -> bytes:
@@ -109,7 +135,7 @@ class PieceModel:
             return np.zeros(0, "<i4")
         text = (" " if self.prefix else "") + text
         text = text.replace(" ", BLANK)
-        words = re.findall(f"{BLANK}*[^{BLANK}]+|{BLANK}+", text) if self.by_word else [text]
+        words = WORD.findall(text) if self.by_word else [text]
         return np.frombuffer(b"".join(map(self._word, words)), "<i4")
 
     def decode(self, ids: Iterable[int]) -> str:
