@@ -39,11 +39,12 @@ def round_div(num: Column, den: Column) -> Column:
 def ratio(num: Column, den: Column, scale: int, factor: int = 1) -> Column:
     """``num / den * factor`` for money columns, rounded half away from zero.
 
-    Returns ``decimal(10, scale)``; NULL when ``den`` is 0 or either side is NULL.
+    Returns ``decimal(10, scale)``; NULL when ``den`` is 0, either side is NULL, or
+    the ratio has more digits than the type holds.
     ``factor=100`` gives a percentage.
     """
     q = round_div(cents(num) * (factor * 10**scale), cents(den))
-    return (q / F.lit(10**scale)).cast(f"decimal(10,{scale})") if scale else q.cast("decimal(10,0)")
+    return (q / F.lit(10**scale)).try_cast(f"decimal(10,{scale})") if scale else q.try_cast("decimal(10,0)")
 
 
 def pct(num: Column, den: Column, scale: int) -> Column:

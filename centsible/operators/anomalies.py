@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from centsible.functions.sqlref import POSTINGS_CTE
+from centsible.session import stage
 from centsible.operators.postings import debits
 from centsible.operators.spending import mean_double
 
@@ -113,7 +114,8 @@ def exact_percentiles(values: DataFrame, keys: list[str], value: str, ps=DEFAULT
     counted = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_f"))
     ranged = counted.repartitionByRange(*keys, value) if partitions is None else counted.repartitionByRange(partitions, *keys, value)
     chunk_keys = ["_chunk", *keys]
-    chunked = ranged.withColumn("_chunk", F.spark_partition_id())
+    # Written once, so chunk totals and rows come from the same range boundaries whatever the session settings.
+    chunked = stage(ranged.withColumn("_chunk", F.spark_partition_id()), "percentiles")
     local = Window.partitionBy(*chunk_keys).orderBy(value)
     rows = chunked.withColumn("_run", F.sum("_f").over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     chunks = rows.groupBy(*chunk_keys).agg(F.sum("_f").alias("_cn"))

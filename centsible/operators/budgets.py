@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from centsible.functions import money
 from centsible.functions.dates import as_date, month_bounds, month_start
 from centsible.functions.sqlref import MONTH_HI, MONTH_LO, POSTINGS_CTE, round_ratio_sql
+from centsible.session import stage
 from centsible.operators.postings import booked_between, is_debit
 
 _SPEND = "decimal(22,2)"
@@ -225,15 +226,10 @@ def dense_ids(df: DataFrame, order: list[str], name: str) -> DataFrame:
     Rows are range-partitioned on the order keys and numbered inside each
     partition; each partition's offset is the row count of the partitions
     before it (one small aggregate of per-partition counts). The partitioned
-    input is checkpointed first when a checkpoint folder is set, so the range
-    boundaries cannot move between the two passes.
+    input is written first, so the range boundaries cannot move between the two
+    passes.
     """
-    parts = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
-    spark = df.sparkSession
-    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-        parts = parts.checkpoint()
+    parts = stage(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), "dense_ids")
     within = parts.withColumn(
         "_i", F.row_number().over(Window.partitionBy("_part").orderBy(*[F.col(c) for c in order]))
     )

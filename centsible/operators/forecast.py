@@ -33,6 +33,7 @@ def monthly_expense_history(postings: DataFrame, categories: DataFrame, last_mon
         .agg(F.sum("amount").alias("spend"))
     )
     end = F.lit(last_month) if last_month is not None else month_start(postings.select(F.max("transaction_date")).scalar())
+    monthly = monthly.where(F.col("month") <= end)
     spans = monthly.groupBy("household_id", "category_id", "category_name").agg(F.min("month").alias("_first"))
     grid = spans.select(
         "household_id",
@@ -49,21 +50,32 @@ def monthly_expense_history(postings: DataFrame, categories: DataFrame, last_mon
     )
 
 
-def spend_forecast(postings: DataFrame, categories: DataFrame, last_month=None, window: int = 12) -> DataFrame:
-    """Forecast of next month's expense spend per household and category."""
+def spend_forecast(postings: DataFrame, categories: DataFrame, last_month=None, half_life: int = 6) -> DataFrame:
+    """Forecast of next month's expense spend per household and category.
+
+    The mean of the last three months' average and a linear trend over the whole
+    history, in which a month counts half as much as one ``half_life`` months later.
+    """
     hist = monthly_expense_history(postings, categories, last_month)
     w = Window.partitionBy("household_id", "category_id").orderBy(F.col("month").desc())
-    recent = hist.withColumn("_age", F.row_number().over(w)).where(F.col("_age") <= window)
+    aged = hist.withColumn("_age", F.row_number().over(w))
     x = (-F.col("_age")).cast("double")
     y = F.col("spend").cast("double")
-    g = recent.groupBy("household_id", "category_id", "category_name").agg(
+    weight = F.pow(F.lit(0.5), F.col("_age") / half_life)
+    g = aged.groupBy("household_id", "category_id", "category_name").agg(
         F.max("month").alias("_last"),
         F.count(F.lit(1)).alias("months_used"),
         F.avg(F.when(F.col("_age") <= 3, y)).alias("trailing_mean"),
-        F.regr_slope(y, x).alias("_slope"),
-        F.regr_intercept(y, x).alias("_icpt"),
+        F.sum(weight).alias("_w"),
+        F.sum(weight * x).alias("_x"),
+        F.sum(weight * y).alias("_y"),
+        F.sum(weight * x * x).alias("_xx"),
+        F.sum(weight * x * y).alias("_xy"),
     )
-    trend = F.coalesce(F.col("_icpt") + F.col("_slope") * F.lit(0.0), F.col("trailing_mean"))
+    spread = F.col("_w") * F.col("_xx") - F.col("_x") * F.col("_x")
+    slope = F.when(F.col("months_used") > 1, (F.col("_w") * F.col("_xy") - F.col("_x") * F.col("_y")) / spread)
+    # Next month is at x = 0.
+    trend = F.coalesce((F.col("_y") - slope * F.col("_x")) / F.col("_w"), F.col("trailing_mean"))
     blended = F.greatest(F.lit(0.0), (F.col("trailing_mean") + trend) / 2)
     return g.select(
         "household_id",

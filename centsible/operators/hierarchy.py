@@ -16,10 +16,6 @@ from centsible.functions.dates import month_start
 from centsible.functions.sqlref import POSTINGS_CTE
 from centsible.operators.postings import is_debit
 
-# Safety valve of the recursive walk: one level per reached row at most, so it
-# ends on its own; the limit only has to exceed any real tree depth.
-MAX_LEVELS = 100000
-
 _WALK = """WITH RECURSIVE h(category_id, category_name, parent_category_id, category_type, full_path, level, ancestors,
   paths) MAX RECURSION LEVEL {levels} AS (
   SELECT category_id, category_name, parent_category_id, category_type, category_name, 0, array(category_id),
@@ -37,8 +33,9 @@ FROM h"""
 
 
 def _walk(categories: DataFrame) -> DataFrame:
+    # No tree is deeper than it has categories.
     cats = categories.select("category_id", "category_name", "parent_category_id", "category_type")
-    return categories.sparkSession.sql(_WALK.format(levels=MAX_LEVELS, cats="{cats}"), cats=cats)
+    return categories.sparkSession.sql(_WALK.format(levels=cats.count() + 1, cats="{cats}"), cats=cats)
 
 
 def category_hierarchy(categories: DataFrame) -> DataFrame:

@@ -112,7 +112,7 @@ def detect_subscriptions(
         "merchant",
         "debit_count",
         (F.col("_s1").cast("double") / m).alias("mean_gap_days"),
-        F.sqrt(F.greatest(gap_var, F.lit(0.0))).alias("gap_stddev"),
+        F.when(gap_var.isNotNull(), F.sqrt(F.greatest(gap_var, F.lit(0.0)))).alias("gap_stddev"),
         (F.col("_a1").cast("double") / n).alias("mean_amount"),
         F.sqrt(F.greatest(amount_var, F.lit(0.0))).alias("amount_stddev"),
     )

@@ -7,6 +7,8 @@ is recorded as 'failed' in the returned manifest and the others continue.
 
 from __future__ import annotations
 
+from functools import cache
+
 import logging
 from collections.abc import Callable
 
@@ -78,29 +80,34 @@ def with_current_state(ledger: Ledger) -> Ledger:
     return _Ledger(ledger.spark, ledger.folder, path)
 
 
+def _prepared(ledger: Ledger):
+    """The ledger with its current state, built when the first dataset asks for it: datasets without postings don't need it."""
+    return cache(lambda: with_current_state(ledger))
+
+
 def export_bundle(ledger: Ledger, folder: str, as_of=None, fmt: str = "csv") -> DataFrame:
     """The six dashboard datasets, one folder each, with a status manifest."""
-    L = with_current_state(ledger)
+    current = _prepared(ledger)
     datasets = {
-        "transactions": lambda: cal.visual_transactions(L.postings, L.categories, L.accounts),
-        "budget_performance": lambda: bud.budget_performance(L.postings, L.categories, L.budgets, as_of),
-        "monthly_summary": lambda: sav.monthly_summary(L.postings, L.categories),
-        "category_spending": lambda: spd.category_spending(L.postings, L.categories),
-        "merchant_analysis": lambda: mer.merchant_profile(L.postings),
-        "financial_goals": lambda: gl.goal_progress(L.goals, as_of),
+        "transactions": lambda: cal.visual_transactions(current().postings, ledger.categories, ledger.accounts),
+        "budget_performance": lambda: bud.budget_performance(current().postings, ledger.categories, ledger.budgets, as_of),
+        "monthly_summary": lambda: sav.monthly_summary(current().postings, ledger.categories),
+        "category_spending": lambda: spd.category_spending(current().postings, ledger.categories),
+        "merchant_analysis": lambda: mer.merchant_profile(current().postings),
+        "financial_goals": lambda: gl.goal_progress(ledger.goals, as_of),
     }
-    return export_datasets(L.spark, datasets, folder, fmt)
+    return export_datasets(ledger.spark, datasets, folder, fmt)
 
 
 def export_core_csv(ledger: Ledger, folder: str, as_of=None) -> DataFrame:
     """Fallback export: transactions, budget performance and monthly summary as CSV."""
-    L = with_current_state(ledger)
+    current = _prepared(ledger)
     datasets = {
-        "transactions": lambda: cal.enriched_transactions(L.postings, L.categories, L.accounts),
-        "budget_performance": lambda: bud.budget_performance(L.postings, L.categories, L.budgets, as_of),
-        "monthly_summary": lambda: sav.monthly_summary(L.postings, L.categories),
+        "transactions": lambda: cal.enriched_transactions(current().postings, ledger.categories, ledger.accounts),
+        "budget_performance": lambda: bud.budget_performance(current().postings, ledger.categories, ledger.budgets, as_of),
+        "monthly_summary": lambda: sav.monthly_summary(current().postings, ledger.categories),
     }
-    return export_datasets(L.spark, datasets, folder, "csv")
+    return export_datasets(ledger.spark, datasets, folder, "csv")
 
 
 def export_bundle_job(spark: SparkSession, folder: str, as_of=None, fmt: str = "csv") -> DataFrame:
@@ -113,15 +120,15 @@ def export_core_csv_job(spark: SparkSession, folder: str, as_of=None) -> DataFra
 
 def analytics_script(ledger: Ledger, folder: str, as_of=None) -> DataFrame:
     """The project's five analytical queries in one run, each written to ``folder/<name>``."""
-    L = with_current_state(ledger)
+    current = _prepared(ledger)
     queries = {
-        "monthly_spending_trends": lambda: spd.monthly_spending_trends(L.postings, L.categories),
-        "budget_variance": lambda: bud.budget_variance(L.postings, L.categories, L.budgets, as_of),
-        "top_merchants": lambda: mer.top_merchants(L.postings),
-        "spending_anomalies": lambda: anom.spending_anomalies(L.postings, L.categories),
-        "savings_rate": lambda: sav.savings_rate(L.postings, L.categories),
+        "monthly_spending_trends": lambda: spd.monthly_spending_trends(current().postings, ledger.categories),
+        "budget_variance": lambda: bud.budget_variance(current().postings, ledger.categories, ledger.budgets, as_of),
+        "top_merchants": lambda: mer.top_merchants(current().postings),
+        "spending_anomalies": lambda: anom.spending_anomalies(current().postings, ledger.categories),
+        "savings_rate": lambda: sav.savings_rate(current().postings, ledger.categories),
     }
-    return export_datasets(L.spark, queries, folder, "parquet")
+    return export_datasets(ledger.spark, queries, folder, "parquet")
 
 
 def analytics_script_job(spark: SparkSession, folder: str, as_of=None) -> DataFrame:

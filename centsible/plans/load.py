@@ -20,7 +20,7 @@ from centsible.operators import hierarchy as hier
 from centsible.operators import quality as qa
 from centsible.operators.postings import latest_postings
 from centsible.session import job_folder
-from centsible.sources.tables import apply_defaults, read_table
+from centsible.sources.tables import apply_defaults, read_table, table_path
 from centsible.streaming import state
 
 COUNTS_SCHEMA = "table_name string, rows_in bigint, rows_superseded bigint, rows_rejected bigint, rows_loaded bigint"
@@ -54,11 +54,16 @@ def ledger_load(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Load the seven ledger tables from ``source`` into clean tables under ``target``.
 
     Writes ``target/<table>`` (transactions partitioned by booking month and id block),
-    ``target/_quarantine/<table>`` (rejected rows with their reasons), and
+    ``target/_quarantine/<table>`` (rejected rows with their reasons),
+    ``target/_summary`` (postings loaded, first and last booking date), and
     registers the ``category_hierarchy`` and ``account_activity`` views over
     the clean tables. Returns one row of counts per table.
     """
-    raw = {t: apply_defaults(read_table(spark, source, t), t) for t in schemas.LEDGER_TABLES}
+    raw = {}
+    for t in schemas.LEDGER_TABLES:
+        given = set(spark.read.parquet(table_path(source, t)).columns)
+        table = read_table(spark, source, t)
+        raw[t] = apply_defaults(table.select(*[c for c in table.columns if c in given]), t)
     counts = []
     for t in schemas.LEDGER_TABLES:
         rows = raw[t]
@@ -79,6 +84,7 @@ def ledger_load(spark: SparkSession, source: str, target: str) -> DataFrame:
         kept_n = split["rej"] + split["ok"]
         counts.append((t, n_in, n_in - kept_n, split["rej"], split["ok"]))
     register_views(spark, target)
+    loaded_summary(spark, target).write.mode("overwrite").parquet(f"{target}/_summary")
     return spark.createDataFrame(counts, COUNTS_SCHEMA)
 
 

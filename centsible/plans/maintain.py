@@ -9,7 +9,6 @@ converges to the same table. Output folders come from the caller; the
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from centsible import schemas
 from centsible.functions.dates import month_start
 from centsible.operators import budgets as bud
 from centsible.operators import savings as sav
-from centsible.session import job_folder
+from centsible.session import job_folder, stage
 from centsible.sources.tables import month_clustered, read_ledger
 from centsible.streaming import state
 
@@ -66,14 +65,12 @@ def append_by_month(postings: DataFrame, path: str) -> DataFrame:
     """Append postings to a table partitioned by booking month; returns rows written per month.
 
     Appending adds files to the months present in the data and touches no
-    other partition. Row counts come from the table as written, restricted to
-    this append's files by a run tag column kept in the table.
+    other partition. The rows are written to a job folder first, so the counts
+    are those of exactly the rows appended.
     """
-    run = uuid.uuid4().hex
-    rows = postings.withColumn("month", month_start(F.col("transaction_date"))).withColumn("load_id", F.lit(run))
+    rows = stage(postings.withColumn("month", month_start(F.col("transaction_date"))), "append_by_month")
     month_clustered(rows).write.mode("append").partitionBy("month").parquet(path)
-    back = postings.sparkSession.read.parquet(path).where(F.col("load_id") == run)
-    return back.groupBy("month").agg(F.count(F.lit(1)).alias("rows_written"))
+    return rows.groupBy("month").agg(F.count(F.lit(1)).alias("rows_written"))
 
 
 # Reference SQL: current postings per booking month.

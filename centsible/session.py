@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC dates, adaptive execution (runtime
 # re-planning, partition coalescing and skew-join splitting), and ANSI mode so
@@ -96,3 +96,15 @@ def job_folder(spark: SparkSession, job: str) -> str:
     import uuid
 
     return f"{ensure_checkpoint_dir(spark)}/centsible/{job}/{uuid.uuid4().hex}"
+
+
+def stage(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
+
+    This cuts the lineage at a table that survives lost executors: later steps
+    neither repeat the work behind it nor see it come out differently. The folder
+    is never reused; it can be removed once the job's result has been written.
+    """
+    path = job_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -27,6 +27,7 @@ is idempotent, so a batch re-run after a crash converges to the same table.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,12 +70,20 @@ def write_state(rows: DataFrame, path: str, mode: str = "errorifexists") -> None
     out.parquet(path)
 
 
+def _marker(spark: SparkSession, path: str):
+    """The success marker of a table folder and its file system."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return marker, marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    """Whether a complete write of Parquet data lies at ``path`` (its success marker is there).
+
+    An interrupted first write counts as none. A storage error is raised, never
+    taken for a missing table.
+    """
+    marker, files = _marker(spark, path)
+    return files.exists(marker)
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
@@ -126,7 +135,11 @@ def merge_postings(batch: DataFrame, path: str, work: str | None = None) -> list
     staging = f"{work or path.rstrip('/') + '_staging'}/{uuid.uuid4().hex}"
     if not _exists(spark, path):
         newest.write.mode("overwrite").parquet(staging)
-        write_state(spark.read.parquet(staging), path)
+        # Partitions that an interrupted first write left behind are replaced. A
+        # dynamic overwrite sets no success marker, so that follows.
+        write_state(spark.read.parquet(staging), path, mode="dynamic")
+        marker, files = _marker(spark, path)
+        files.create(marker, True).close()
         return sorted(r[0] for r in newest.select(PART).distinct().collect())
     stored = spark.read.schema(STORED).parquet(path).select(*cols, *keys)
     earlier = _earlier_versions(stored.select("transaction_id", *keys), newest)
@@ -232,13 +245,16 @@ def refresh_keyed(
     if batch_applied(spark, log, batch_id):
         return
     first = not _exists(spark, table)
-    newest = latest_postings(batch.select(*[f.name for f in schemas.TRANSACTIONS.fields]))
-    groups = newest.select(*[v.alias(k) for k, v in group_of.items()])
-    if _exists(spark, current):
-        old = _earlier_versions(read_current(spark, current), newest)
-        groups = groups.unionByName(old.select(*[v.alias(k) for k, v in group_of.items()]))
-    groups_path = f"{table.rstrip('/')}_staging/groups-{uuid.uuid4().hex}"
-    groups.distinct().write.mode("overwrite").parquet(groups_path)
+    # The touched groups are kept under the batch's id before the merge changes the
+    # current state: a batch run again after a stop still knows which groups it left.
+    groups_path = f"{table.rstrip('/')}_staging/groups-{hashlib.sha256(batch_id.encode()).hexdigest()[:32]}"
+    if not _exists(spark, groups_path):
+        newest = latest_postings(batch.select(*[f.name for f in schemas.TRANSACTIONS.fields]))
+        groups = newest.select(*[v.alias(k) for k, v in group_of.items()])
+        if _exists(spark, current):
+            old = _earlier_versions(read_current(spark, current), newest)
+            groups = groups.unionByName(old.select(*[v.alias(k) for k, v in group_of.items()]))
+        groups.distinct().write.mode("overwrite").parquet(groups_path)
     touched = spark.read.parquet(groups_path)
     merge_postings(batch, current)
     months = sorted(r[0] for r in touched.select(PART).distinct().collect() if r[0] is not None)

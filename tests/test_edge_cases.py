@@ -10,7 +10,7 @@ import pytest
 
 from centsible.operators import accounts, anomalies, budgets, calendar, goals, hierarchy, merchants, quality
 from centsible.operators import report, savings, spending
-from conftest import money, write_ledger
+from ledgers import money, write_ledger
 
 D = dt.date
 AS_OF = D(2025, 10, 15)

@@ -87,7 +87,7 @@ def test_partitioned_append_touches_only_its_months(spark, odd, tmp_path):
     second = {r["month"]: r["rows_written"] for r in maintain.append_by_month(late, path).collect()}
     assert not set(first) & set(second)
     assert spark.read.parquet(path).where(F.col("month") < "2024-01-01").count() == before
-    back = spark.read.parquet(path).drop("month", "load_id")
+    back = spark.read.parquet(path).drop("month")
     same_rows(back.select(*p.columns), p)
 
 

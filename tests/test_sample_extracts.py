@@ -8,7 +8,7 @@ import glob
 
 from centsible.operators import budgets, goals
 from centsible.sources.csv import write_csv
-from conftest import money, write_ledger
+from ledgers import money, write_ledger
 
 D = dt.date
 
