@@ -5,26 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+from pathlib import Path
 
 import duckdb
 
-TABLES = (
-    "categories",
-    "accounts",
-    "ledger_transactions",
-    "budgets",
-    "financial_goals",
-    "debts",
-    "recurring_transactions",
-    "budget_requests",
-)
-
-
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    for path in sorted(Path(folder).glob("*.parquet")):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
