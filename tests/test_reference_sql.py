@@ -2,7 +2,7 @@
 
 import pytest
 
-from centsible.operators import accounts, anomalies, budgets, calendar, goals, hierarchy, merchants, quality
+from centsible.operators import accounts, anomalies, budgets, calendar, goals, hierarchy, insights, merchants, planning, quality
 from centsible.operators import report, savings, spending
 from centsible.operators.postings import LATEST_POSTINGS_SQL, latest_postings
 from centsible.plans import batch
@@ -54,6 +54,11 @@ CASES = {
     "duplicate_keys": (batch.duplicate_keys, quality.DUPLICATE_KEYS_SQL),
     "orphan_keys": (batch.orphan_keys, quality.ORPHAN_KEYS_SQL),
     "load_summary": (batch.load_summary, quality.LOAD_SUMMARY_SQL),
+    "debt_payoff_timeline": (planning.debt_payoff_timeline_job, planning.DEBT_PAYOFF_TIMELINE_SQL),
+    "budget_rollover": (planning.budget_rollover_job, planning.BUDGET_ROLLOVER_SQL),
+    "goal_funding_plan": (planning.goal_funding_plan_job, planning.GOAL_FUNDING_PLAN_SQL),
+    "double_charges": (insights.double_charges_job, insights.DOUBLE_CHARGES_SQL),
+    "net_worth_history": (insights.net_worth_history_job, insights.NET_WORTH_HISTORY_SQL),
 }
 
 
