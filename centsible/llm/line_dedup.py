@@ -76,7 +76,7 @@ def drop_repeated_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     that repeat both doc_id and text count as one document, so none of them
     loses lines to the other. An empty table gives no rows.
     """
-    own = {"_doc", "_row", "_first_text", "removed_lines"}
+    own = {"_doc", "_row", "_text", "_parts", "_first_text", "_kept", "removed_lines"}
     columns = [c for c in docs.columns if c not in own]
     text = F.col("text").cast("string")
     keyed = docs.select(
@@ -94,27 +94,36 @@ def drop_repeated_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     long_enough = chunk.withColumn("total", F.sum("words").over(Window.partitionBy("_doc", "_row", "chunk"))).where(F.col("total") >= min_words)
     doomed = stage(long_enough.drop("words", "chunk", "total"), "line-repeats")
 
+    # Both joins below read the texts from this one exchange; all other columns join them at the end.
+    texts = keyed.select("_doc", "_row", text.alias("_text")).repartition("_doc", "_row")
+    texts = texts.groupBy("_doc", "_row").agg(F.max("_text").alias("_text"))
+
     # Fetch the text of each first occurrence once, then hand it to the documents that repeat it.
     wanted = doomed.groupBy(F.col("first_doc").alias("_doc"), F.col("first_row").alias("_row")).agg(F.collect_set("first_pos").alias("places"))
-    source = keyed.select("_doc", "_row", text.alias("text")).join(wanted, ["_doc", "_row"]).withColumn("parts", parts)
-    first_text = source.select(
-        F.col("_doc").alias("first_doc"),
-        F.col("_row").alias("first_row"),
-        F.explode("places").alias("first_pos"),
-        "parts",
-    ).select("first_doc", "first_row", "first_pos", F.element_at("parts", (F.col("first_pos") + 1).cast("int")).alias("line"))
-    first_text = first_text.dropDuplicates(["first_doc", "first_row", "first_pos"])
+    parts = F.split("_text", "\n", -1)
+    first_text = (
+        texts.join(wanted, ["_doc", "_row"])
+        .withColumn("_parts", parts)
+        .select(F.col("_doc").alias("first_doc"), F.col("_row").alias("first_row"), F.explode("places").alias("first_pos"), "_parts")
+        .select("first_doc", "first_row", "first_pos", F.element_at("_parts", (F.col("first_pos") + 1).cast("int")).alias("line"))
+    )
     repeats = doomed.join(first_text, ["first_doc", "first_row", "first_pos"]).groupBy("_doc", "_row")
     repeats = repeats.agg(F.map_from_entries(F.collect_list(F.struct("pos", "line"))).alias("_first_text"))
 
     kept = F.filter(parts, lambda line, i: ~F.coalesce(F.element_at("_first_text", i) == line, F.lit(False)))
-    joined = keyed.join(repeats, ["_doc", "_row"], "left").withColumn("_kept", F.when(F.col("_first_text").isNotNull(), kept))
-    shorter = F.when(F.col("_kept").isNotNull(), F.array_join("_kept", "\n")).otherwise(text)
-    removed = F.when(F.col("_kept").isNotNull(), F.size(parts) - F.size("_kept")).otherwise(F.lit(0))
-    changed = {"text": shorter}
+    cut = texts.join(repeats, ["_doc", "_row"], "left").withColumn("_kept", F.when(F.col("_first_text").isNotNull(), kept))
+    cut = cut.select(
+        "_doc",
+        "_row",
+        F.when(F.col("_kept").isNotNull(), F.array_join("_kept", "\n")).otherwise(F.col("_text")).alias("_text"),
+        F.when(F.col("_kept").isNotNull(), F.size(parts) - F.size("_kept")).otherwise(F.lit(0)).alias("removed_lines"),
+    )
+    changed = {"text": F.col("_text")}
     if "n_chars" in columns:
-        changed["n_chars"] = F.when(removed > 0, F.length(shorter).cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    return joined.select(*[changed.get(c, F.col(c)).alias(c) for c in columns], removed.alias("removed_lines"))
+        length = F.length("_text").cast(docs.schema["n_chars"].dataType)
+        changed["n_chars"] = F.when(F.col("removed_lines") > 0, length).otherwise(F.col("n_chars"))
+    rows = keyed.drop("text").join(cut, ["_doc", "_row"])
+    return rows.select(*[changed.get(c, F.col(c)).alias(c) for c in columns], "removed_lines")
 
 
 def documents_without_repeated_chunks(spark: SparkSession, folder: str) -> DataFrame:
