@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centsible.llm.staging import read_table
+from centsible.llm.staging import lowest_hashes, read_table
 
 # Short public notices and opening sentences of common licence families.
 TEMPLATES = {
@@ -156,8 +156,10 @@ def paragraphs(text: str) -> Iterator[tuple[int, str]]:
 def unknown_sample(docs: DataFrame, most: int = SAMPLE) -> list[str]:
     """One paragraph of each of ``most`` documents, without those that speak of rights; the same at every run."""
     lines = F.filter(F.split("text", "\n"), lambda x: ~F.lower(x).rlike("licen[cs]|copyright|rights|permission|public domain|spdx") & (F.length(x) < 2000))
-    picked = docs.select("doc_id", F.element_at(lines, F.when(F.size(lines) > 0, F.pmod(F.xxhash64("doc_id"), F.size(lines)) + 1).cast("int")).alias("line"))
-    rows = picked.where("line IS NOT NULL").orderBy(F.xxhash64("doc_id", F.lit("licence")), "line").limit(most)
+    order = F.xxhash64("doc_id", F.lit("licence"))
+    nth = F.when(F.size(lines) > 0, F.pmod(F.xxhash64("doc_id"), F.size(lines)) + 1).cast("int")
+    picked = lowest_hashes(docs, order, most, docs.count()).select("doc_id", F.element_at(lines, nth).alias("line"))
+    rows = picked.where("line IS NOT NULL").orderBy(order, "line").limit(most)
     return [r["line"] for r in rows.select("line").collect()]
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from centsible.session import job_folder
 
@@ -23,3 +23,14 @@ def stage(df: DataFrame, job: str) -> DataFrame:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One corpus table, ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def lowest_hashes(rows: DataFrame, key: Column, most: int, total: int) -> DataFrame:
+    """Rows with the lowest 64-bit hashes ``key``, about four times ``most`` out of ``total``.
+
+    Put before a sort with a limit, it keeps the rows that meet in one place from
+    growing with the table.
+    """
+    if total <= 4 * most:
+        return rows
+    return rows.where(key < (4 * most * 2**64) // total - 2**63)
