@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centsible.llm.staging import read_table, stage
+from centsible.llm.staging import lowest_hashes, read_table, stage
 
 WORD = re.compile(r"[^\W\d_]+")
 # Documents to learn from: at most so many confirmed toxic ones, and twice as many unlabelled ones.
@@ -120,9 +120,12 @@ def fit(docs: DataFrame, labels: DataFrame, max_positive: int = MAX_POSITIVE) ->
     reviewed, toxic = ids.where("toxic IS NOT NULL").agg(F.count("*"), F.coalesce(F.sum(F.col("toxic").cast("long")), F.lit(0))).first()
     prior = min(0.5, max(0.001, toxic / max(1, reviewed)))
     order = F.xxhash64(F.col("doc_id"), F.lit("toxicity"))
-    some = docs.select("doc_id").where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).distinct()
-    chosen = ids.where("toxic = 1").select("doc_id", F.lit(1).alias("side")).orderBy(order).limit(max_positive)
-    chosen = chosen.union(some.select("doc_id", F.lit(0)).orderBy(order.desc()).limit(2 * max_positive))
+    confirmed = lowest_hashes(ids.where("toxic = 1"), order, max_positive, toxic).select("doc_id", F.lit(1).alias("side"))
+    # The unlabelled ones come from the other end of the hashes.
+    back = F.bitwise_not(order)
+    others = lowest_hashes(docs, back, 2 * max_positive, docs.count()).where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+    chosen = confirmed.orderBy(order).limit(max_positive)
+    chosen = chosen.union(others.select("doc_id", F.lit(0)).distinct().orderBy(back).limit(2 * max_positive))
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
