@@ -1,5 +1,9 @@
 """Licence notices in documents: a trained paragraph classifier, confirmed against templates.
 
+Notices are often wrapped over several lines, with comment marks in front. So the
+lines of a paragraph are read as one run of words, and the place that holds a
+template is classified, however many lines it takes.
+
 A multinomial logistic regression over the word n-grams of public licence
 notices names a paragraph's family. It learns from variants of the templates
 below and, for the class "unknown", from a bounded sample of the corpus's own
@@ -11,6 +15,7 @@ paragraph also contains enough of the family's template.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -77,6 +82,7 @@ TEMPLATES = {
 UNKNOWN = "unknown"
 FAMILIES = [*TEMPLATES, UNKNOWN]
 WORD = re.compile(r"[a-z0-9]+")
+COMMENT_WORDS = {"rem", "dnl"}  # comment marks made of letters
 SAMPLE = 3000  # paragraphs of the corpus that the class "unknown" is learnt from, at most
 
 
@@ -143,14 +149,86 @@ class LicenseModel:
         match = max((len(t.intersection(found)) / len(t) for t in self.templates.get(family, ())), default=0.0)
         return family, float(p.max()), match
 
+    def notices(self, text: str, threshold: float, confirm: float) -> list[tuple[int, int, str, float, float]]:
+        """(start, length, family, probability, share of the template found) of each notice in a text, by start."""
+        out = []
+        for lines in paragraphs(text):
+            words = [w for _, _, own in lines for w in own]
+            found = []  # template n-grams with the place of their first word
+            for i, word in enumerate(words):
+                if word in self.words:
+                    for n in (1, 2, 3):
+                        gram = " ".join(words[i : i + n])
+                        if i + n > len(words) or gram not in self.at:
+                            break
+                        found.append((i, gram))
+            here = {g for _, g in found}
+            likely = [t for own in self.templates.values() for t in own if len(t & here) / len(t) >= confirm]
+            if not likely:  # then no part of the paragraph holds enough of a template
+                continue
+            accept = lambda hit: hit is not None and hit[0] != UNKNOWN and hit[1] >= threshold and hit[2] >= confirm
+            single = {k: hit for k, (_, line, _) in enumerate(lines) if accept(hit := self.classify(line))}
+            line_of = [k for k, (_, _, own) in enumerate(lines) for _ in own]
+            taken = bytearray(len(words))
+            # The fullest template has its words first, so part of a notice doesn't count as another one.
+            for _, a, b in sorted((s for t in likely for s in template_places(found, t, confirm)), key=lambda s: (-s[0], s[1] - s[2], s[1])):
+                if any(taken[a:b]):
+                    continue
+                taken[a:b] = b"\1" * (b - a)
+                first, last = line_of[a], line_of[b - 1]
+                if first < last and accept(hit := self.classify(" ".join(words[a:b]))):
+                    for k in range(first, last + 1):
+                        if k in single and (single[k][0] == hit[0] or single[k][2] < hit[2]):
+                            del single[k]
+                    out.append((lines[first][0], lines[last][0] + len(lines[last][1]) - lines[first][0], *hit))
+            out += [(lines[k][0], len(lines[k][1]), *hit) for k, hit in single.items()]
+        return sorted(out)
+
+
+def template_places(found: list[tuple[int, str]], template: set[str], least: float) -> Iterator[tuple[float, int, int]]:
+    """(share, first word, end) of each stretch of words with at least ``least`` of a template's n-grams.
+
+    A stretch is as full, then as short, as it can be, and at most about three times as long as the template.
+    """
+    own = [(at, g) for at, g in found if g in template]
+    inside, first, end, best = Counter(), 0, 0, None
+    for at, gram in own:
+        if best and at >= best[1] + len(template):
+            yield best
+            while own[first][0] < min(best[2], at):
+                inside[own[first][1]] -= 1
+                first += 1
+            best = None
+        inside[gram] += 1
+        while own[first][0] <= at - len(template) or inside[own[first][1]] > 1:
+            inside[own[first][1]] -= 1
+            first += 1
+        end = max(end, at + gram.count(" ") + 1)
+        share = sum(n > 0 for n in inside.values()) / len(template)
+        if share >= least and (best is None or share > best[0]):
+            best = share, own[first][0], end
+    if best:
+        yield best
+
 
-def paragraphs(text: str) -> Iterator[tuple[int, str]]:
-    """(character offset, paragraph) for each line of a text."""
-    at = 0
+def paragraphs(text: str) -> Iterator[list[tuple[int, str, list[str]]]]:
+    """The paragraphs of a text: (character offset, line, its words) of neighbouring lines that have words.
+
+    Comment marks are no words, so a line with nothing else ends a paragraph.
+    """
+    at, lines = 0, []
     for line in text.split("\n"):
-        if line:
-            yield at, line
+        words = WORD.findall(line.lower())
+        if words and words[0] in COMMENT_WORDS:
+            del words[0]
+        if words:
+            lines.append((at, line, words))
+        elif lines:
+            yield lines
+            lines = []
         at += len(line) + 1
+    if lines:
+        yield lines
 
 
 def unknown_sample(docs: DataFrame, most: int = SAMPLE) -> list[str]:
@@ -167,9 +245,9 @@ def find_licenses(docs: DataFrame, threshold: float = 0.7, confirm: float = 0.6)
     """Licence notices in every whole text, one row per document.
 
     Returns doc_id, licenses (the families found, sorted, without repeats) and
-    notices: start and length of each paragraph in characters, its family,
+    notices: start and length in characters of the lines that hold each, its family,
     probability and template_match (share of the template's n-grams present). A
-    paragraph below ``threshold`` is unknown, one below ``confirm`` unconfirmed;
+    notice below ``threshold`` is unknown, one below ``confirm`` unconfirmed;
     neither is reported.
 
     A document without notices, and a null or empty text, has empty lists. Repeated rows are
@@ -182,8 +260,7 @@ def find_licenses(docs: DataFrame, threshold: float = 0.7, confirm: float = 0.6)
         for batch in batches:
             found = []
             for text in batch["text"].to_pylist():
-                hits = ((at, len(p), model.classify(p)) for at, p in paragraphs(text or ""))
-                hits = [(at, n, *hit) for at, n, hit in hits if hit and hit[0] != UNKNOWN and hit[1] >= threshold and hit[2] >= confirm]
+                hits = model.notices(text or "", threshold, confirm)
                 found.append([dict(zip(("start", "length", "family", "probability", "template_match"), hit)) for hit in hits])
             families = [sorted({n["family"] for n in own}) for own in found]
             yield pa.record_batch(

@@ -181,3 +181,36 @@ def test_license_notices(spark):
     assert {i for i in got if got[i]["licenses"]} == {100}
     (found,) = got[100]["notices"]
     assert found["family"] == "apache" and docs[60][1][found["start"] :][: found["length"]] == notice
+
+
+# Standard headers as they stand in source files, wrapped and commented.
+WRAPPED = {
+    "gpl": """/*
+ * This program is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU General Public License
+ * as published by the Free Software Foundation; either version 2
+ * of the License, or (at your option) any later version.
+ */""",
+    "lgpl": """# This library is free software; you can redistribute it and/or
+# modify it under the terms of the GNU Lesser General Public
+# License as published by the Free Software Foundation; either
+# version 2.1 of the License, or (at your option) any later version.""",
+    "bsd": """// Redistribution and use in source and binary forms, with or without
+// modification, are permitted provided that the following conditions
+// are met:""",
+    "cc-by-nc": """This work is licensed under a Creative Commons Attribution-
+NonCommercial 4.0 International License.""",
+}
+
+
+def test_wrapped_license_notices(spark):
+    rng = random.Random(7)
+    code = "\n".join(words(rng, 6) for _ in range(40))
+    docs = [(i, words(rng, 30)) for i in range(60)]
+    docs += [(100 + i, f"{words(rng, 5)}\n{text}\n{code}") for i, text in enumerate(WRAPPED.values())]
+    docs.append((200, "\n\n".join([WRAPPED["gpl"], code, WRAPPED["bsd"], code, WRAPPED["bsd"]])))
+    got = {r["doc_id"]: r for r in rows_of(licenses.find_licenses(corpus(spark, docs)))}
+    assert {i: got[i]["licenses"] for i in got if got[i]["licenses"]} == {**{100 + i: [f] for i, f in enumerate(WRAPPED)}, 200: ["bsd", "gpl"]}
+    assert [n["family"] for n in got[200]["notices"]] == ["gpl", "bsd", "bsd"]
+    (found,) = got[102]["notices"]
+    assert docs[62][1][found["start"] :][: found["length"]] == WRAPPED["bsd"]
