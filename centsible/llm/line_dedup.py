@@ -1,11 +1,11 @@
-"""Removal of passages that documents share: content-defined chunks of lines.
+"""Removal of passages that documents share: content-defined windows of lines.
 
-A rolling hash over the hashes of two neighbouring lines says whether they also
-follow each other elsewhere in the corpus. Where they don't, a chunk ends. The
-boundaries hang on content alone, so text before a passage doesn't shift them,
-and a chunk is exactly the stretch that recurs. (Cut points at hashes divisible
-by a number would leave the ends of each passage in chunks with foreign lines.)
-A line as long as a passage is a window of its own.
+A window is a run of whole lines with just enough words to be a passage, counted
+on from its first line or back from its last. It hangs on content alone, so text
+around a passage doesn't shift it, and every repeated passage is exactly the
+union of the windows in it. (Pairs of lines known from different documents don't
+add up to a passage. Cut points at hashes divisible by a number would leave the
+ends of each passage in chunks with foreign lines.)
 
 Each window's first occurrence in the corpus stays. The lines of a later one
 are compared, byte for byte, with the same lines of the first, and go if they
@@ -15,6 +15,8 @@ are equal. The first occurrence of a removed line is always at a smaller
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,47 +29,83 @@ def _words(line: Column) -> Column:
     return F.size(F.filter(F.split(line, r"[\x20\x09-\x0D]+"), lambda w: w != ""))
 
 
-def repeated_lines(lines: DataFrame, min_words: int) -> DataFrame:
-    """Lines (_doc, _row, pos, words) of repeated chunks and where each occurs first (first_doc, first_row, first_pos).
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once and not again for each element of an array."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def passage_windows(hashes: Column, words: Column, min_words: int) -> Column:
+    """Windows of one text, from the hashes and word counts of its lines.
 
-    ``lines`` has one row per document: _doc, _row, and the arrays _hash and
-    _words of its lines. Only hashes and places are shuffled here.
+    Each has its key, the positions of its first line (start), and from and to:
+    its lines with the wordless ones around it. A window has ``min_words``
+    lines with words at most.
     """
-    pairs = F.transform(
-        F.sequence(F.lit(1), F.size("_hash")),
-        lambda i: F.struct(
-            (i - 1).cast("int").alias("pos"),
-            F.element_at("_words", i.cast("int")).alias("words"),
-            F.element_at("_words", F.greatest(i - 1, F.lit(1)).cast("int")).alias("words_before"),
-            F.when(i > 1, F.xxhash64(F.element_at("_hash", F.greatest(i - 1, F.lit(1)).cast("int")), F.element_at("_hash", i.cast("int")))).alias("two"),
-            F.when(F.element_at("_words", i.cast("int")) >= min_words, F.element_at("_hash", i.cast("int"))).alias("one"),
-        ),
+    one = 2**32  # two numbers share a long: words and lines counted, or a window's first and last line
+    goal = min_words * one
+    reach = lambda part: F.aggregate(part, F.lit(0).cast("long"), lambda sum_, n: F.when(sum_ < goal, sum_ + n.cast("long") * one + 1).otherwise(sum_))
+
+    def build(full: Column, at: Column, hashes: Column) -> Column:
+        onward = F.transform(
+            full, lambda _, i: _once(reach(F.slice(full, i + 1, min_words)), lambda r: F.when(r >= goal, i.cast("long") * one + i + r % one - 1))
+        )
+        back = F.transform(
+            full,
+            lambda _, i: _once(
+                reach(F.reverse(F.slice(full, F.greatest(i + 2 - min_words, F.lit(1)), F.least(i + 1, F.lit(min_words))))),
+                lambda r: F.when(r >= goal, (i - r % one + 1) * one + i),
+            ),
+        )
+
+        def window(code: Column) -> Column:
+            first, last = F.floor(code / one).cast("int"), (code % one).cast("int")
+            start, end = F.get(at, first), F.get(at, last)
+            return F.struct(
+                F.xxhash64(F.slice(hashes, start + 1, end - start + 1)).alias("key"),
+                start.alias("start"),
+                end.alias("end"),
+                (F.coalesce(F.get(at, first - 1), F.lit(-1)) + 1).alias("from"),
+                (F.coalesce(F.get(at, last + 1), F.size(hashes)) - 1).alias("to"),
+            )
+
+        return F.transform(F.array_distinct(F.array_compact(F.concat(onward, back))), window)
+
+    places_of = lambda words: F.array_compact(F.transform(words, lambda n, i: F.when(n > 0, i)))
+    return _once(
+        F.struct(words.alias("words"), hashes.alias("hashes")),
+        lambda x: _once(F.filter(x["words"], lambda n: n > 0), lambda full: _once(places_of(x["words"]), lambda at: build(full, at, x["hashes"]))),
     )
-    each = lines.select("_doc", "_row", F.inline(pairs))
-    window = lambda key, span: F.struct(F.col(key).alias("window"), F.lit(span).alias("span"))
-    windows = each.select(*each.columns[:5], F.inline(F.array(window("two", 2), window("one", 1)))).where("window IS NOT NULL")
-    place = F.struct(F.col("_doc").alias("first_doc"), F.col("_row").alias("first_row"), F.col("pos").alias("first_pos"))
-    firsts = windows.groupBy("window", "span").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1")
-    later = windows.join(firsts, ["window", "span"]).where(F.struct("_doc", "_row", "pos") != F.col("first"))
-    # A window of two lines covers its own line and the one before.
-    back = F.explode(F.when(F.col("span") == 2, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))).alias("back")
-    covered = later.select(*each.columns[:5], "first", back).select(
+
+
+def repeated_lines(windows: DataFrame) -> DataFrame:
+    """Lines (_doc, _row, pos) of repeated passages and where each occurs first (first_doc, first_row, first_pos).
+
+    ``windows`` has one row per document: _doc, _row and _windows. Only hashes
+    and places are shuffled here.
+    """
+    each = windows.select("_doc", "_row", F.inline("_windows"))
+    firsts = each.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("_doc", "_row", "start")).alias("first")).where("n > 1").drop("n")
+    later = each.join(firsts, "key").where(F.struct("_doc", "_row", "start") != F.col("first"))
+    # Wordless lines around a window go with it if they are the same at its first occurrence.
+    covered = later.withColumn("pos", F.explode(F.sequence("from", "to"))).select(
         "_doc",
         "_row",
-        (F.col("pos") - F.col("back")).alias("pos"),
-        F.when(F.col("back") == 0, F.col("words")).otherwise(F.col("words_before")).alias("words"),
-        F.struct("first.first_doc", "first.first_row", (F.col("first.first_pos") - F.col("back")).alias("first_pos")).alias("first"),
-    )
-    return covered.groupBy("_doc", "_row", "pos").agg(F.max("words").alias("words"), F.min("first").alias("first")).select(
-        "_doc", "_row", "pos", "words", "first.*"
+        "pos",
+        F.struct(
+            (~F.col("pos").between(F.col("start"), F.col("end"))).alias("around"),
+            F.col("first._doc").alias("first_doc"),
+            F.col("first._row").alias("first_row"),
+            (F.col("first.start") + F.col("pos") - F.col("start")).alias("first_pos"),
+        ).alias("first"),
     )
+    return covered.groupBy("_doc", "_row", "pos").agg(F.min("first").alias("first")).select("_doc", "_row", "pos", "first.*").drop("around").where("first_pos >= 0")
 
 
 def drop_repeated_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Remove from every text the chunks of lines that occurred before in the corpus.
 
-    A chunk goes if it has at least ``min_words`` words and an equal one comes
-    earlier by (doc_id, position), in another document or the same. Returns the
+    A chunk goes if it has at least ``min_words`` words and an equal one, in one
+    piece, comes earlier by (doc_id, position), in another document or the same. Returns the
     columns of ``docs`` with the shortened text, and removed_lines. If there is a
     column n_chars, it is set to the new length where lines were removed. Every
     row stays, with an empty text if all its lines were repeats.
@@ -83,16 +121,8 @@ def drop_repeated_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
         *columns, F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("_doc"), F.xxhash64("doc_id", text).alias("_row")
     )
     parts = F.split(text, "\n", -1)
-    hashes = keyed.where("text IS NOT NULL").select(
-        "_doc", "_row", F.transform(parts, lambda x: F.xxhash64(x)).alias("_hash"), F.transform(parts, _words).alias("_words")
-    )
-    lines = stage(hashes, "line-hashes")
-    flagged = repeated_lines(lines, min_words)
-    # Neighbouring flagged lines form a chunk; short ones stay.
-    in_text = Window.partitionBy("_doc", "_row")
-    chunk = flagged.withColumn("chunk", F.col("pos") - F.row_number().over(in_text.orderBy("pos")))
-    long_enough = chunk.withColumn("total", F.sum("words").over(Window.partitionBy("_doc", "_row", "chunk"))).where(F.col("total") >= min_words)
-    doomed = stage(long_enough.drop("words", "chunk", "total"), "line-repeats")
+    windows = passage_windows(F.transform(parts, lambda x: F.xxhash64(x)), F.transform(parts, _words), min_words)
+    doomed = stage(repeated_lines(stage(keyed.where("text IS NOT NULL").select("_doc", "_row", windows.alias("_windows")), "line-windows")), "line-repeats")
 
     # Both joins below read the texts from this one exchange; all other columns join them at the end.
     texts = keyed.select("_doc", "_row", text.alias("_text")).repartition("_doc", "_row")
@@ -105,7 +135,7 @@ def drop_repeated_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
         texts.join(wanted, ["_doc", "_row"])
         .withColumn("_parts", parts)
         .select(F.col("_doc").alias("first_doc"), F.col("_row").alias("first_row"), F.explode("places").alias("first_pos"), "_parts")
-        .select("first_doc", "first_row", "first_pos", F.element_at("_parts", (F.col("first_pos") + 1).cast("int")).alias("line"))
+        .select("first_doc", "first_row", "first_pos", F.get("_parts", F.col("first_pos")).alias("line"))
     )
     repeats = doomed.join(first_text, ["first_doc", "first_row", "first_pos"]).groupBy("_doc", "_row")
     repeats = repeats.agg(F.map_from_entries(F.collect_list(F.struct("pos", "line"))).alias("_first_text"))

@@ -100,6 +100,34 @@ def test_shared_passages_go_and_clean_text_stays(spark):
     assert got == {0: texts[0], 1: own[2], 2: own[3], 3: texts[3], 4: texts[4]}
 
 
+def test_line_pairs_of_different_documents_are_no_passage(spark):
+    rng = random.Random(9)
+    a, b, c, d = (words(rng, 15) for _ in range(4))
+    texts = [f"{a}\n{b}", f"{b}\n{c}", f"{c}\n{d}", f"{a}\n{b}\n{c}\n{d}", f"{a}\n{b}\n\n{c}\n{d}", f"own\n{a}\n{b}\n{c}\n{d}\nend"]
+    got = {r["doc_id"]: r["text"] for r in rows_of(line_dedup.drop_repeated_chunks(corpus(spark, enumerate(texts))))}
+    assert got == {**dict(enumerate(texts)), 5: "own\nend"}
+
+
+def test_repeated_lines_equal_brute_force(spark):
+    rng = random.Random(10)
+    pool = [words(rng, n) for n in (0, 0, 1, 2, 3, 5, 8, 12)]
+    texts = [[rng.choice(pool) for _ in range(rng.randint(1, 14))] for _ in range(60)]
+    texts += [[*rng.choice(texts), *rng.choice(texts)] for _ in range(20)]
+    size = lambda lines: sum(len(x.split()) for x in lines)
+    seen, want = set(), {}
+    for i, lines in enumerate(texts):
+        gone = set()
+        for a in range(len(lines)):
+            runs = [b for b in range(a + 1, len(lines) + 1) if size(lines[a:b]) >= 20]
+            for b in runs:
+                if tuple(lines[a:b]) in seen:
+                    gone.update(range(a, b))
+            seen.update(tuple(lines[a:b]) for b in runs)
+        want[i] = [x for k, x in enumerate(lines) if k not in gone and x]
+    got = rows_of(line_dedup.drop_repeated_chunks(corpus(spark, [(i, "\n".join(x)) for i, x in enumerate(texts)]), min_words=20))
+    assert {r["doc_id"]: [x for x in (r["text"] or "").split("\n") if x] for r in got} == want
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     data = rng.integers(-3, 4, (300, 6))
