@@ -167,6 +167,15 @@ def test_packing_covers_every_document(spark):
     assert sum(r["length"] for r in got) == sum(len(ids_of(t)) + 1 for t in texts)
 
 
+def test_special_marks_in_a_text_are_ordinary_text():
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    library.encode_special_tokens = True
+    for text in ["one <|endoftext|> two", "<|endoftext|>", "é 漢字 🙂  it's\n\n 12 "]:
+        assert encoder(read_ranks())(text) == library.encode(text, add_special_tokens=False).ids
+
+
 def test_pieces_equal_the_library_and_come_back():
     import sentencepiece
 
