@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 from centsible import schemas
 from centsible.operators import anomalies as anom
 from centsible.operators.postings import debits, latest_postings
+from centsible.sources.markers import is_written
 from centsible.streaming import state
 
 GROUP = ["household_id", "category_id"]
@@ -106,7 +107,7 @@ def advance(
     """Write the snapshot after ``batch`` into ``target`` from the ``previous`` snapshot and the state before the merge."""
     cols = [f.name for f in schemas.TRANSACTIONS.fields]
     newest = latest_postings(batch.select(*cols))
-    if state._exists(spark, current):
+    if is_written(spark, current):
         earlier = state._earlier_versions(state.read_current(spark, current), newest)
     else:
         earlier = _empty(spark, cols, schemas.TRANSACTIONS)
@@ -165,6 +166,6 @@ def advance(
 
 def latest_snapshot(spark: SparkSession, log: str) -> str | None:
     """The id of the newest recorded snapshot, or None before the first batch."""
-    if not state._exists(spark, log):
+    if not is_written(spark, log):
         return None
     return spark.read.parquet(log).agg(F.max("batch_id")).first()[0]

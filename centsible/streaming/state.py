@@ -37,6 +37,7 @@ from pyspark.sql import types as T
 from centsible import schemas
 from centsible.functions.dates import month_start
 from centsible.operators.postings import latest_postings
+from centsible.sources.markers import is_written, writing
 from centsible.sources.tables import month_clustered
 
 PART = "month"
@@ -67,23 +68,8 @@ def write_state(rows: DataFrame, path: str, mode: str = "errorifexists") -> None
         out = out.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
         out = out.mode(mode)
-    out.parquet(path)
-
-
-def _marker(spark: SparkSession, path: str):
-    """The success marker of a table folder and its file system."""
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    return marker, marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a complete write of Parquet data lies at ``path`` (its success marker is there).
-
-    An interrupted first write counts as none. A storage error is raised, never
-    taken for a missing table.
-    """
-    marker, files = _marker(spark, path)
-    return files.exists(marker)
+    with writing(rows.sparkSession, path, replace=mode == "overwrite"):
+        out.parquet(path)
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
@@ -133,13 +119,10 @@ def merge_postings(batch: DataFrame, path: str, work: str | None = None) -> list
     keys = [PART, BLOCK]
     newest = with_layout(latest_postings(batch.select(*cols)))
     staging = f"{work or path.rstrip('/') + '_staging'}/{uuid.uuid4().hex}"
-    if not _exists(spark, path):
+    if not is_written(spark, path):
         newest.write.mode("overwrite").parquet(staging)
-        # Partitions that an interrupted first write left behind are replaced. A
-        # dynamic overwrite sets no success marker, so that follows.
-        write_state(spark.read.parquet(staging), path, mode="dynamic")
-        marker, files = _marker(spark, path)
-        files.create(marker, True).close()
+        # What an interrupted first write left behind is replaced.
+        write_state(spark.read.parquet(staging), path, mode="overwrite")
         return sorted(r[0] for r in newest.select(PART).distinct().collect())
     stored = spark.read.schema(STORED).parquet(path).select(*cols, *keys)
     earlier = _earlier_versions(stored.select("transaction_id", *keys), newest)
@@ -163,16 +146,16 @@ def merge_postings(batch: DataFrame, path: str, work: str | None = None) -> list
 
 def batch_applied(spark: SparkSession, log_path: str, batch_id: str) -> bool:
     """Whether ``batch_id`` is recorded in the applied-batch log (one filtered probe, not the whole log)."""
-    if not _exists(spark, log_path):
+    if not is_written(spark, log_path):
         return False
     return spark.read.parquet(log_path).where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
 
 def record_batch(spark: SparkSession, log_path: str, batch_id: str) -> None:
     """Append a batch id to the applied-batch log after its writes committed."""
-    spark.createDataFrame([(batch_id, dt.datetime.now())], "batch_id string, applied_at timestamp_ntz").write.mode(
-        "append"
-    ).parquet(log_path)
+    entry = spark.createDataFrame([(batch_id, dt.datetime.now())], "batch_id string, applied_at timestamp_ntz")
+    with writing(spark, log_path):
+        entry.write.mode("append").parquet(log_path)
 
 
 def _same_keys(keys: list[str], left: DataFrame, right: DataFrame):
@@ -212,7 +195,8 @@ def replace_months(rows: DataFrame, path: str, months: list[dt.date], first: boo
     out = out.write.partitionBy(PART).mode("overwrite")
     if not first:
         out = out.option("partitionOverwriteMode", "dynamic")
-    out.parquet(path)
+    with writing(spark, path, replace=first):
+        out.parquet(path)
 
 
 def read_derived(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -244,17 +228,18 @@ def refresh_keyed(
     log = f"{table.rstrip('/')}_batches"
     if batch_applied(spark, log, batch_id):
         return
-    first = not _exists(spark, table)
+    first = not is_written(spark, table)
     # The touched groups are kept under the batch's id before the merge changes the
     # current state: a batch run again after a stop still knows which groups it left.
     groups_path = f"{table.rstrip('/')}_staging/groups-{hashlib.sha256(batch_id.encode()).hexdigest()[:32]}"
-    if not _exists(spark, groups_path):
+    if not is_written(spark, groups_path):
         newest = latest_postings(batch.select(*[f.name for f in schemas.TRANSACTIONS.fields]))
         groups = newest.select(*[v.alias(k) for k, v in group_of.items()])
-        if _exists(spark, current):
+        if is_written(spark, current):
             old = _earlier_versions(read_current(spark, current), newest)
             groups = groups.unionByName(old.select(*[v.alias(k) for k, v in group_of.items()]))
-        groups.distinct().write.mode("overwrite").parquet(groups_path)
+        with writing(spark, groups_path, replace=True):
+            groups.distinct().write.mode("overwrite").parquet(groups_path)
     touched = spark.read.parquet(groups_path)
     merge_postings(batch, current)
     months = sorted(r[0] for r in touched.select(PART).distinct().collect() if r[0] is not None)

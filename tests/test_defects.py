@@ -6,7 +6,8 @@ import pytest
 
 from centsible.functions.money import ratio
 from centsible.operators import forecast, merchants
-from centsible.plans import exports, load
+from centsible.plans import exports, load, maintain
+from centsible.sources import markers
 from centsible.sources.tables import read_ledger, table_path
 from centsible.streaming import state
 from ledgers import money, write_ledger
@@ -50,13 +51,53 @@ def test_forecast_before_a_category_was_used(spark, tmp_path):
 def test_an_interrupted_first_merge_can_be_repeated(spark, tmp_path):
     L = write_ledger(spark, str(tmp_path / "in"), {"ledger_transactions": [posting(1, D(2025, 1, 5)), posting(2, D(2025, 2, 5))]})
     target = str(tmp_path / "current")
-    # Half of a first write, stopped before its success marker.
-    state.write_state(state.with_layout(L.postings.where("transaction_id = 1")), target)
-    (tmp_path / "current" / "_SUCCESS").unlink()
+    # Half of a first write, stopped before its end.
+    half = state.with_layout(L.postings.where("transaction_id = 1"))
+    with pytest.raises(KeyboardInterrupt), markers.writing(spark, target):
+        half.write.partitionBy(state.PART, state.BLOCK).parquet(target)
+        raise KeyboardInterrupt
     state.merge_postings(L.transactions, target)
     assert sorted(r[0] for r in state.read_current(spark, target).select("transaction_id").collect()) == [1, 2]
 
 
+@pytest.fixture(params=["true", "false"])
+def success_markers(spark, request):
+    """Spark's own success markers switched on and off."""
+    key = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    spark.conf.set(key, request.param)
+    yield request.param == "true"
+    spark.conf.unset(key)
+
+
+def test_merges_and_refreshes_need_no_success_markers(spark, tmp_path, success_markers):
+    cats = [{"category_id": 1, "category_name": "C", "category_type": "expense"}]
+    rows = [posting(i, D(2025, 1 + i % 3, 5)) for i in range(6)]
+    L = write_ledger(spark, str(tmp_path / "in"), {"ledger_transactions": rows, "categories": cats})
+    current, summary = str(tmp_path / "current"), str(tmp_path / "summary")
+    for i in range(3):
+        maintain.refresh_monthly_summary(L.transactions.where(f"transaction_id % 3 = {i}"), str(i), L.categories, current, summary)
+    assert state.read_current(spark, current).count() == 6
+    assert [r["expense"] for r in maintain.read_summary(spark, summary).collect()] == [money("20.00")] * 3
+    # A table from the ledger load takes merges too.
+    loaded = str(tmp_path / "loaded")
+    state.write_state(state.with_layout(L.postings.where("transaction_id < 4")), loaded)
+    state.merge_postings(L.transactions.where("transaction_id > 2"), loaded)
+    assert state.read_current(spark, loaded).count() == 6
+
+
+def test_data_without_a_marker_is_never_taken_for_nothing(spark, tmp_path):
+    L = write_ledger(spark, str(tmp_path / "in"), {"ledger_transactions": [posting(1, D(2025, 1, 5)), posting(2, D(2025, 2, 5))]})
+    target = str(tmp_path / "current")
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    state.with_layout(L.postings.where("transaction_id = 1")).write.partitionBy(state.PART, state.BLOCK).parquet(target)
+    spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    with pytest.raises(ValueError, match="mark_written"):
+        state.merge_postings(L.transactions, target)
+    markers.mark_written(spark, target)
+    state.merge_postings(L.transactions.where("transaction_id = 2"), target)
+    assert state.read_current(spark, target).count() == 2
+
+
 def test_load_fills_omitted_columns_and_reports(spark, tmp_path):
     source, target = str(tmp_path / "in"), str(tmp_path / "out")
     write_ledger(spark, source, {"ledger_transactions": [posting(1, D(2025, 1, 5), category_id=None)]})
@@ -79,8 +120,6 @@ def test_export_goes_on_without_postings(spark, tmp_path):
 
 @pytest.mark.parametrize("stop_after", ["groups", "merge"])
 def test_a_refresh_stopped_midway_leaves_no_old_group(spark, tmp_path, monkeypatch, stop_after):
-    from centsible.plans import maintain
-
     cats = [{"category_id": 1, "category_name": "C", "category_type": "expense"}]
     first, later = [posting(1, D(2025, 1, 5))], [posting(1, D(2025, 2, 5), updated_at=dt.datetime(2025, 3, 1))]
     a = write_ledger(spark, str(tmp_path / "a"), {"ledger_transactions": first, "categories": cats})
