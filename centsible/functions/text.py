@@ -33,3 +33,17 @@ def fold_text(c: Column) -> Column:
     no_marks = F.regexp_replace(lowered, r"\p{M}", "")
     based = F.translate(no_marks, ACCENTED, BASE)
     return F.trim(F.regexp_replace(based, r"\s+", " "))
+
+
+def plain_name(c: Column) -> Column:
+    """Lower case, with single blanks between words and none around them; NULL stays NULL."""
+    return F.trim(F.regexp_replace(F.lower(c), r"\s+", " "))
+
+
+def name_key(c: Column) -> Column:
+    """A key equal for names that differ only in case, blanks or Unicode composition.
+
+    The collation compares composed and decomposed letters alike and keeps accents apart. Characters
+    that show nothing, such as zero-width spaces, don't count.
+    """
+    return F.collate(plain_name(c), "UNICODE")

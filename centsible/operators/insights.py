@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from centsible.functions import money
 from centsible.functions.dates import month_start
 from centsible.functions.sqlref import POSTINGS_CTE, round_ratio_sql
-from centsible.functions.text import fold_text
+from centsible.functions.text import fold_text, name_key
 from centsible.operators.postings import debits, signed_amount
 from centsible.sources.tables import read_ledger, table_path
 
@@ -80,13 +76,6 @@ def category_share_of_wallet(postings: DataFrame, categories: DataFrame) -> Data
     )
 
 
-@F.pandas_udf(StringType())
-def merchant_key(names: pd.Series) -> pd.Series:
-    """One spelling for names that differ in case, blanks or Unicode composition (which no built-in function undoes)."""
-    keys = {n: unicodedata.normalize("NFC", " ".join(n.lower().split())) for n in names.dropna().unique()}
-    return names.map(keys)
-
-
 def double_charges(postings: DataFrame, max_days: int = 3) -> DataFrame:
     """Debits that repeat the amount a household paid the same merchant at most ``max_days`` days before."""
     charges = debits(postings).where((F.col("amount") > 0) & F.col("merchant").isNotNull()).select(
@@ -94,7 +83,7 @@ def double_charges(postings: DataFrame, max_days: int = 3) -> DataFrame:
     )
     w = Window.partitionBy("household_id", "_key", "amount").orderBy("transaction_date", "transaction_id")
     return (
-        charges.withColumn("_key", merchant_key("merchant"))
+        charges.withColumn("_key", name_key(F.col("merchant")))
         .where("_key <> ''")
         .withColumn("earlier_transaction_id", F.lag("transaction_id").over(w))
         .withColumn("days_apart", F.date_diff("transaction_date", F.lag("transaction_date").over(w)))

@@ -56,6 +56,24 @@ def booked_between(postings: DataFrame, lo: dt.date, hi: dt.date | None = None)
     return postings.where(cond)
 
 
+def latest_between(feed: DataFrame, lo: dt.date, hi: dt.date | None = None) -> DataFrame:
+    """Current postings booked in ``[lo, hi)``, without sorting out the versions of all history.
+
+    Only the rows booked then are reduced to their newest versions; the dates are filtered
+    in the scan. A posting may have been corrected to a date outside since. Such a version is newer
+    than the oldest row found, so just the id and stamp of rows that arrived after it are read
+    from the rest of the feed, and what they supersede drops out.
+    """
+    inside = booked_between(feed, lo, hi)
+    booked_then = F.col("transaction_date") >= F.lit(lo)
+    if hi is not None:
+        booked_then = booked_then & (F.col("transaction_date") < F.lit(hi))
+    oldest = inside.agg(F.min("updated_at")).scalar()
+    moved = feed.where((F.col("updated_at") > oldest) & ~F.coalesce(booked_then, F.lit(False)))
+    moved = moved.select(F.col("transaction_id").alias("_id"), F.col("updated_at").alias("_at"))
+    return latest_postings(inside).join(moved, (F.col("transaction_id") == F.col("_id")) & (F.col("_at") > F.col("updated_at")), "left_anti")
+
+
 def is_debit(c: Column | None = None) -> Column:
     """transaction_type is exactly 'debit' (case and blanks count)."""
     return (c if c is not None else F.col("transaction_type")) == F.lit("debit")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from centsible.functions.dates import add_months, month_bounds
 from centsible.operators import accounts as acc
 from centsible.operators import anomalies as anom
 from centsible.operators import approx
@@ -39,22 +40,22 @@ def visual_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def budget_variance(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     L = read_ledger(spark, folder)
-    return bud.budget_variance(L.postings, L.categories, L.budgets, as_of)
+    return bud.budget_variance(L.month(as_of), L.categories, L.budgets, as_of)
 
 
 def budget_performance(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     L = read_ledger(spark, folder)
-    return bud.budget_performance(L.postings, L.categories, L.budgets, as_of)
+    return bud.budget_performance(L.month(as_of), L.categories, L.budgets, as_of)
 
 
 def budget_report(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     L = read_ledger(spark, folder)
-    return bud.budget_report(L.postings, L.categories, L.budgets, as_of)
+    return bud.budget_report(L.month(as_of), L.categories, L.budgets, as_of)
 
 
 def budget_forecast(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     L = read_ledger(spark, folder)
-    return bud.budget_forecast(L.postings, L.categories, L.budgets, as_of)
+    return bud.budget_forecast(L.month(as_of), L.categories, L.budgets, as_of)
 
 
 def budget_variance_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +65,7 @@ def budget_variance_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def budget_health_overview(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     L = read_ledger(spark, folder)
-    return bud.budget_health_overview(bud.budget_report(L.postings, L.categories, L.budgets, as_of))
+    return bud.budget_health_overview(bud.budget_report(L.month(as_of), L.categories, L.budgets, as_of))
 
 
 def budget_listing(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +90,7 @@ def savings_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def month_summary(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     L = read_ledger(spark, folder)
-    return sav.month_summary(L.postings, L.categories, L.accounts, L.transactions, as_of)
+    return sav.month_summary(L.month(as_of), L.categories, L.accounts, L.transactions, as_of)
 
 
 def household_month_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,38 +203,38 @@ def recurring_cost(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
 
 def top_expenses(spark: SparkSession, folder: str, as_of=None, n: int = 10) -> DataFrame:
     L = read_ledger(spark, folder)
-    return rep.top_expenses(L.postings, L.categories, as_of, n)
+    return rep.top_expenses(L.month(as_of), L.categories, as_of, n)
 
 
 def spending_trend(spark: SparkSession, folder: str, as_of=None, months: int = 6) -> DataFrame:
     L = read_ledger(spark, folder)
-    return rep.spending_trend(L.postings, L.categories, as_of, months)
+    return rep.spending_trend(L.booked(add_months(month_bounds(as_of)[0], -months)), L.categories, as_of, months)
 
 
 def budget_alerts(spark: SparkSession, folder: str, as_of=None, warn: float = 90) -> DataFrame:
     L = read_ledger(spark, folder)
-    return rep.budget_alerts(bud.budget_report(L.postings, L.categories, L.budgets, as_of), warn)
+    return rep.budget_alerts(bud.budget_report(L.month(as_of), L.categories, L.budgets, as_of), warn)
 
 
 def executive_summary(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     L = read_ledger(spark, folder)
-    return rep.executive_summary(sav.month_summary(L.postings, L.categories, L.accounts, L.transactions, as_of))
+    return rep.executive_summary(sav.month_summary(L.month(as_of), L.categories, L.accounts, L.transactions, as_of))
 
 
 def budget_section(spark: SparkSession, folder: str, as_of=None, n: int = 10) -> DataFrame:
     L = read_ledger(spark, folder)
-    return rep.budget_section(bud.budget_report(L.postings, L.categories, L.budgets, as_of), n)
+    return rep.budget_section(bud.budget_report(L.month(as_of), L.categories, L.budgets, as_of), n)
 
 
 def expense_section(spark: SparkSession, folder: str, as_of=None, n: int = 10) -> DataFrame:
     L = read_ledger(spark, folder)
-    return rep.expense_section(rep.top_expenses(L.postings, L.categories, as_of, n))
+    return rep.expense_section(rep.top_expenses(L.month(as_of), L.categories, as_of, n))
 
 
 def recommendations(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     L = read_ledger(spark, folder)
-    summary = sav.month_summary(L.postings, L.categories, L.accounts, L.transactions, as_of)
-    report = bud.budget_report(L.postings, L.categories, L.budgets, as_of)
+    summary = sav.month_summary(L.month(as_of), L.categories, L.accounts, L.transactions, as_of)
+    report = bud.budget_report(L.month(as_of), L.categories, L.budgets, as_of)
     return rep.recommendations(summary, report, rep.budget_alerts(report))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centsible import schemas
+from centsible.functions.dates import month_bounds
 
 # Column defaults of the ledger schema, used only for columns a source omits.
 DEFAULTS: dict[str, dict[str, object]] = {
@@ -131,6 +132,17 @@ class Ledger:
         return self._cache["_postings"]
 
 
+    def booked(self, lo: dt.date, hi: dt.date | None = None) -> DataFrame:
+        """Current postings booked in ``[lo, hi)``, for analyses of a month or a few."""
+        from centsible.operators.postings import booked_between, latest_between
+
+        return booked_between(self.postings, lo, hi) if self.current is not None else latest_between(self.transactions, lo, hi)
+
+    def month(self, as_of: dt.date | str | None = None) -> DataFrame:
+        """Current postings booked in as_of's calendar month."""
+        return self.booked(*month_bounds(as_of))
+
+
 def read_ledger(spark: SparkSession, folder: str, current: str | None = None) -> Ledger:
     """Open the ledger tables stored in ``folder`` (postings from ``current`` when given)."""
     return Ledger(spark, folder, current)

@@ -45,6 +45,17 @@ def test_feed_scan_is_pruned_and_category_is_broadcast(spark, folder):
     assert "BroadcastHashJoin" in text
 
 
+@pytest.mark.parametrize("job", [batch.budget_variance, batch.top_expenses, batch.spending_trend, batch.budget_alerts, batch.budget_forecast])
+def test_month_queries_read_only_their_months(spark, folder, job):
+    """Amounts come from a scan filtered by date; of the rest of the feed only ids and stamps of later versions are read."""
+    scans = [s for s in formatted(job(spark, folder)).split("\n\n") if "ReadSchema" in s and "transaction_date" in s]
+    wide = [s for s in scans if "amount" in s.split("ReadSchema")[1]]
+    assert wide and all("GreaterThanOrEqual(transaction_date" in s for s in wide)
+    for s in scans:
+        if s not in wide:
+            assert "GreaterThanOrEqual(transaction_date" in s or "updated_at" in s.split("ReadSchema")[0]
+
+
 def test_current_state_table_prunes_months(spark, data_dir, tmp_path):
     folder = f"{data_dir}/odd"
     L = read_ledger(spark, folder)

@@ -3,9 +3,9 @@
 import pytest
 
 from centsible.operators import accounts, anomalies, budgets, calendar, goals, hierarchy, insights, merchants, planning, quality
-from centsible.operators import report, savings, spending
+from centsible.operators import recurring, report, savings, spending
 from centsible.operators.postings import LATEST_POSTINGS_SQL, latest_postings
-from centsible.plans import batch
+from centsible.plans import batch, closing
 from centsible.sources.tables import read_ledger
 from compare import assert_same, duck
 
@@ -59,6 +59,9 @@ CASES = {
     "goal_funding_plan": (planning.goal_funding_plan_job, planning.GOAL_FUNDING_PLAN_SQL),
     "double_charges": (insights.double_charges_job, insights.DOUBLE_CHARGES_SQL),
     "net_worth_history": (insights.net_worth_history_job, insights.NET_WORTH_HISTORY_SQL),
+    "recurring_vs_actual": (recurring.recurring_vs_actual_job, recurring.RECURRING_VS_ACTUAL_SQL),
+    "cash_flow_projection": (recurring.cash_flow_projection_job, recurring.CASH_FLOW_PROJECTION_SQL),
+    "month_close": (closing.month_close_job, closing.MONTH_CLOSE_SQL),
 }
 
 
