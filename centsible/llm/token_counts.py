@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from centsible.llm.staging import read_table
 from centsible.llm.tokens import encoder, read_ranks
 from centsible.session import job_folder
+from centsible.sources.markers import writing, written_tables
 
 KEYS = ["source", "lang", "tokenizer_version"]
 ENTRY = "doc_id long, source string, lang string, tokenizer_version string, tokens long, documents long, batch long"
@@ -41,10 +42,7 @@ def count_tokens(docs: DataFrame, ranks: bytes) -> DataFrame:
 
 def _committed(spark: SparkSession, ledger: str) -> list[int]:
     """Numbers of the batches whose write is complete."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(ledger)
-    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = files.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{ledger}/totals/*/_SUCCESS")) or []
-    return sorted(int(x.getPath().getParent().getName()) for x in done)
+    return sorted(int(name) for name in written_tables(spark, f"{ledger}/totals"))
 
 
 def _read(spark: SparkSession, ledger: str, kind: str, batches: list[int]) -> DataFrame:
@@ -60,6 +58,7 @@ def commit_batch(changes: DataFrame, ledger: str, batch: int, tokenizer_version:
     appears once in a batch; of repeated rows, the first by text counts. Rows
     without a doc_id can't be told apart later: each is an insert of its own.
     Batches of one ledger are committed one after the other, by rising number.
+    Counts of other tokenizer versions stay as they are.
     """
     spark = changes.sparkSession
     done = _committed(spark, ledger)
@@ -75,14 +74,15 @@ def commit_batch(changes: DataFrame, ledger: str, batch: int, tokenizer_version:
         "doc_id", "source", "lang", F.lit(tokenizer_version).alias("tokenizer_version"), "tokens", F.lit(1).alias("documents")
     )
     # What these documents contributed so far: their signed rows, added up, with the sign turned.
-    before = _read(spark, ledger, "entries", done)
+    before = _read(spark, ledger, "entries", done).where(F.col("tokenizer_version") == tokenizer_version)
     undone = before.join(changes.select("doc_id").distinct(), "doc_id", "left_semi").groupBy("doc_id", *KEYS)
     undone = undone.agg((-F.sum("tokens")).alias("tokens"), (-F.sum("documents")).alias("documents")).where("documents <> 0")
     signed = new.unionByName(undone) if done else new
     signed.withColumn("batch", F.lit(batch)).select(*[c.split()[0] for c in ENTRY.split(", ")]).write.mode("overwrite").parquet(f"{ledger}/entries/{batch}")
     totals = _read(spark, ledger, "entries", [batch]).groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
-    # Its success marker commits the batch.
-    totals.withColumn("batch", F.lit(batch).cast("long")).write.mode("overwrite").parquet(f"{ledger}/totals/{batch}")
+    # The marker of its totals commits the batch.
+    with writing(spark, f"{ledger}/totals/{batch}", replace=True):
+        totals.withColumn("batch", F.lit(batch).cast("long")).write.mode("overwrite").parquet(f"{ledger}/totals/{batch}")
     return True
 
 

@@ -195,6 +195,10 @@ def test_token_ledger_takes_changes_once(spark, tmp_path):
     assert token_counts.commit_batch(change((1, "one", "update"), (2, None, "delete"), (3, "four five six", "insert")), ledger, 2, "v", ranks)
     (row,) = rows_of(token_counts.totals(spark, ledger))
     assert (row["documents"], row["tokens"]) == (2, sum(len(encoder(ranks)(t)) for t in ("one", "four five six")))
+    # Counts under a second tokenizer version stand beside those of the first.
+    assert token_counts.commit_batch(change((1, "one", None)), ledger, 3, "w", ranks)
+    got = {r["tokenizer_version"]: (r["documents"], r["tokens"]) for r in rows_of(token_counts.totals(spark, ledger))}
+    assert got == {"v": (row["documents"], row["tokens"]), "w": (1, len(encoder(ranks)("one")))}
 
 
 def test_toxicity_on_held_out_text():
