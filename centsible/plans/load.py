@@ -89,6 +89,9 @@ def ledger_load(spark: SparkSession, source: str, target: str) -> DataFrame:
 
 
 def read_clean(spark: SparkSession, target: str, table: str) -> DataFrame:
+    """One of the clean tables; the transactions with all that was merged into them since."""
+    if table == "ledger_transactions":
+        return state.read_current(spark, f"{target}/{table}")
     df = spark.read.parquet(f"{target}/{table}")
     cols = [f.name for f in schemas.TABLES[table].fields]
     return df.select(*cols)

@@ -9,6 +9,7 @@ begins that would leave nothing usable if it stopped, and filled once a write is
 from __future__ import annotations
 
 import contextlib
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -48,6 +49,29 @@ def is_written(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything lies at ``path``."""
+    found, files = _path(spark, path)
+    return files.exists(found)
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files below ``path``."""
+    found, files = _path(spark, path)
+    return files.getContentSummary(found).getLength() if files.exists(found) else 0
+
+
+@contextlib.contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder below ``parent`` for tables that a job needs only while it runs; it is removed at the end."""
+    path = f"{parent.rstrip('/')}/{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        found, files = _path(spark, path)
+        files.delete(found, True)
+
+
 def _set(spark: SparkSession, path: str, finished: bool) -> None:
     marker, files = _marker(spark, path)
     stream = files.create(marker, True)

@@ -1,34 +1,32 @@
 """Current-state tables kept right under repeated, partial and late input.
 
-The posting table is stored as Parquet partitioned by booking month and id
-block (``floor(transaction_id / ID_BLOCK_SIZE)``), range-split and sorted by
-id within each partition. Month filters of readers prune directories; the
-block level keeps the rewrite of a merge small when new postings carry new
-ids. A merge of a batch of feed rows:
-
-1. keeps the newest version of each id within the batch;
-2. finds the (month, block) partitions it touches: those of its rows, plus
-   those holding an earlier version of one of its ids (a correction may move
-   a posting to another month). That lookup reads only the id and partition
-   columns, filtered to the batch's id range, so row-group statistics of the
-   id-sorted files skip the rest of the table;
-3. re-derives those partitions from (their stored rows + batch) by keeping
-   the greatest ``updated_at`` per id, so an older version never overwrites a
-   newer one and re-applying a batch changes nothing;
-4. writes the result to a staging folder beside the table (which cuts the
-   lineage to the table being replaced) and swaps in only the touched
-   partitions with a dynamic partition overwrite.
-
-A touched partition left with no posting keeps one placeholder row with a
-NULL id so it is replaced rather than left stale; readers drop it. Each step
-is idempotent, so a batch re-run after a crash converges to the same table.
+The posting table has two parts. Its base is Parquet partitioned by booking month and id
+block (``floor(transaction_id / ID_BLOCK_SIZE)``), range-split and sorted by id within
+each partition, so month filters prune directories. Beside it lies a log of changes: the
+versions that came in since the base was last rewritten.
+
+A merge writes in proportion to its batch, however old the postings it corrects:
+
+1. the newest version of each id within the batch is kept;
+2. versions that the table already holds, or holds newer ones of, drop out, so a batch
+   applied again changes nothing. That lookup reads ids and stamps within the batch's id
+   range; row-group statistics of the id-sorted files skip the rest;
+3. what is left is appended to the log.
+
+Readers take the base without the ids in the log, and the newest version of each id in the
+log. Once the log outgrows a share of the base, :func:`compact` folds it in: touched
+(month, block) partitions are staged and swapped in with a dynamic partition
+overwrite, and the log starts a new generation. Until that is noted, readers see the same
+rows twice over, in base and log, and the log's count; a stop at any point loses nothing.
+
+A touched partition left with no posting keeps one placeholder row with a NULL id, so that it
+is replaced and not left stale; readers drop it. One job at a time writes to a table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,14 +35,16 @@ from pyspark.sql import types as T
 from centsible import schemas
 from centsible.functions.dates import month_start
 from centsible.operators.postings import latest_postings
-from centsible.sources.markers import is_written, writing
+from centsible.sources.markers import exists, is_written, mark_written, scratch_folder, stored_bytes, writing, written_tables
 from centsible.sources.tables import month_clustered
 
 PART = "month"
 BLOCK = "id_block"
-# Ids per block: a block of one month is a partition of its own, so a merge
-# rewrites only the (month, block) partitions holding ids it changes.
+# Ids per block: a block of one month is a partition of its own, so compaction
+# rewrites only the (month, block) partitions holding ids that have changed.
 ID_BLOCK_SIZE = 1 << 24
+# The log of changes is folded into the base once it is larger than this share of it.
+LOG_SHARE = 0.5
 STORED = T.StructType(
     list(schemas.TRANSACTIONS.fields) + [T.StructField(PART, T.DateType(), True), T.StructField(BLOCK, T.LongType(), True)]
 )
@@ -68,28 +68,48 @@ def write_state(rows: DataFrame, path: str, mode: str = "errorifexists") -> None
         out = out.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
         out = out.mode(mode)
-    with writing(rows.sparkSession, path, replace=mode == "overwrite"):
+    spark = rows.sparkSession
+    if mode == "overwrite" and (log := _open_log(spark, path)):
+        mark_written(spark, log)  # changes to the rows that are given up
+    with writing(spark, path, replace=mode == "overwrite"):
         out.parquet(path)
 
 
+def _log_generation(spark: SparkSession, path: str) -> str:
+    """Folder for new changes: the first generation of the log that is not folded into the base."""
+    log = f"{path.rstrip('/')}_changes"
+    return f"{log}/{len(written_tables(spark, log))}"
+
+
+def _open_log(spark: SparkSession, path: str) -> str | None:
+    """The folder of changes that the base lacks, if there are any."""
+    log = _log_generation(spark, path)
+    return log if exists(spark, log) else None
+
+
+def _read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """Every posting of the table once, with its partition columns."""
+    base = spark.read.schema(STORED).parquet(path).where(F.col("transaction_id").isNotNull())
+    log = _open_log(spark, path)
+    if log is None:
+        return base
+    changes = latest_postings(spark.read.schema(STORED).parquet(log))
+    return base.join(changes.select("transaction_id"), "transaction_id", "left_anti").select(*STORED.names).unionByName(changes)
+
+
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The current-state posting table (placeholders dropped, declared column order)."""
-    cols = [f.name for f in schemas.TRANSACTIONS.fields]
-    df = spark.read.schema(STORED).parquet(path)
-    return df.where(F.col("transaction_id").isNotNull()).select(*cols)
+    """The current-state posting table in its declared column order."""
+    return _read_stored(spark, path).select(*schemas.TRANSACTIONS.names)
 
 
 def read_current_partitioned(spark: SparkSession, path: str) -> DataFrame:
     """The current-state table with its ``month`` partition column, for analysis."""
-    df = spark.read.schema(STORED).parquet(path)
-    return df.where(F.col("transaction_id").isNotNull()).drop(BLOCK)
+    return _read_stored(spark, path).drop(BLOCK)
 
 
 def read_months(spark: SparkSession, path: str, months: list[dt.date]) -> DataFrame:
     """Current-state postings of the given booking months only (partition pruning)."""
-    cols = [f.name for f in schemas.TRANSACTIONS.fields]
-    df = spark.read.schema(STORED).parquet(path).where(F.col(PART).isin(months))
-    return df.where(F.col("transaction_id").isNotNull()).select(*cols)
+    return _read_stored(spark, path).where(F.col(PART).isin(months)).select(*schemas.TRANSACTIONS.names)
 
 
 def _placeholders(touched: DataFrame, cols: list[str]) -> DataFrame:
@@ -107,41 +127,51 @@ def _earlier_versions(stored: DataFrame, newest: DataFrame) -> DataFrame:
     return in_range.join(newest.select("transaction_id"), "transaction_id", "left_semi")
 
 
-def merge_postings(batch: DataFrame, path: str, work: str | None = None) -> list[dt.date]:
-    """Merge feed rows into the current-state table at ``path``, partitioned by month and id block.
+def merge_postings(batch: DataFrame, path: str, log_share: float | None = None) -> None:
+    """Merge feed rows into the current-state table at ``path``.
 
-    Only the (month, block) partitions holding a new version or an earlier
-    version of a batch id are rewritten. Returns the touched months (a short
-    list, bounded by the ledger's span).
+    The first merge writes the base; later ones append to the log of changes what is newer than the
+    table. The log is folded in once it exceeds ``log_share`` (by default LOG_SHARE) of the base.
     """
     spark = batch.sparkSession
-    cols = [f.name for f in schemas.TRANSACTIONS.fields]
+    newest = with_layout(latest_postings(batch.select(*schemas.TRANSACTIONS.names)))
+    with scratch_folder(spark, f"{path.rstrip('/')}_staging") as staging:
+        newest.write.parquet(staging)
+        newest = spark.read.schema(STORED).parquet(staging)
+        if not is_written(spark, path):
+            # What an interrupted first write left behind is replaced.
+            write_state(newest, path, mode="overwrite")
+            return
+        held = _earlier_versions(_read_stored(spark, path), newest).select("transaction_id", F.col("updated_at").alias("_held"))
+        fresh = newest.join(held, "transaction_id", "left").where(F.col("_held").isNull() | (F.col("updated_at") > F.col("_held")))
+        fresh.select(*STORED.names).write.mode("append").parquet(_log_generation(spark, path))
+    if stored_bytes(spark, _log_generation(spark, path)) > (LOG_SHARE if log_share is None else log_share) * stored_bytes(spark, path):
+        compact(spark, path)
+
+
+def compact(spark: SparkSession, path: str) -> None:
+    """Fold the log of changes into the base, rewriting only the (month, block) partitions that it touches."""
+    log = _open_log(spark, path)
+    if log is None:
+        return
     keys = [PART, BLOCK]
-    newest = with_layout(latest_postings(batch.select(*cols)))
-    staging = f"{work or path.rstrip('/') + '_staging'}/{uuid.uuid4().hex}"
-    if not is_written(spark, path):
-        newest.write.mode("overwrite").parquet(staging)
-        # What an interrupted first write left behind is replaced.
-        write_state(spark.read.parquet(staging), path, mode="overwrite")
-        return sorted(r[0] for r in newest.select(PART).distinct().collect())
-    stored = spark.read.schema(STORED).parquet(path).select(*cols, *keys)
-    earlier = _earlier_versions(stored.select("transaction_id", *keys), newest)
-    # The touched partitions: at most one row per (month, block) of the table, written once.
-    touched_path = f"{staging}-touched"
-    newest.select(*keys).union(earlier.select(*keys)).where(F.col(PART).isNotNull()).distinct().write.parquet(touched_path)
-    touched = spark.read.parquet(touched_path)
-    months = sorted(r[0] for r in touched.select(PART).distinct().collect())
-    if not months:
-        return []
-    # The month list prunes directories statically; the join keeps only touched blocks.
-    before = stored.where(F.col(PART).isin(months) & F.col("transaction_id").isNotNull()).join(touched, keys, "left_semi")
-    merged = with_layout(latest_postings(before.select(*cols).unionByName(newest.select(*cols))))
-    # A touched partition left with no posting keeps one placeholder row, so it is replaced rather than left stale.
-    empty = touched.join(merged.select(*keys).distinct(), keys, "left_anti")
-    filled = merged.select(*cols, *keys).unionByName(_placeholders(empty, cols + keys))
-    filled.write.mode("overwrite").parquet(staging)
-    write_state(spark.read.parquet(staging), path, mode="dynamic")
-    return months
+    base = spark.read.schema(STORED).parquet(path)
+    changes = latest_postings(spark.read.schema(STORED).parquet(log))
+    with scratch_folder(spark, f"{path.rstrip('/')}_staging") as staging:
+        # Partitions that gain a row and those that hold an earlier version of one: at most one row each.
+        earlier = _earlier_versions(base, changes)
+        changes.select(*keys).union(earlier.select(*keys)).distinct().write.parquet(f"{staging}/touched")
+        touched = spark.read.parquet(f"{staging}/touched")
+        months = [r[0] for r in touched.select(PART).distinct().collect()]
+        # The month list prunes directories statically; the join keeps only touched blocks.
+        before = base.where(F.col(PART).isin(months) & F.col("transaction_id").isNotNull()).join(touched, keys, "left_semi")
+        kept = before.join(changes.select("transaction_id"), "transaction_id", "left_anti")
+        merged = kept.select(*STORED.names).unionByName(changes)
+        merged.write.parquet(f"{staging}/rows")
+        merged = spark.read.schema(STORED).parquet(f"{staging}/rows")
+        empty = touched.join(merged.select(*keys).distinct(), keys, "left_anti")
+        write_state(merged.unionByName(_placeholders(empty, STORED.names)), path, mode="dynamic")
+    mark_written(spark, log)
 
 
 def batch_applied(spark: SparkSession, log_path: str, batch_id: str) -> bool:
@@ -188,15 +218,14 @@ def replace_months(rows: DataFrame, path: str, months: list[dt.date], first: boo
         .where(~F.col("_placeholder") | F.col("_has").isNull())
         .drop("_has")
     )
-    staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    filled.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    out = month_clustered(staged, [k for k in (keys or []) if k != PART] or ["_placeholder"], month=PART)
-    out = out.write.partitionBy(PART).mode("overwrite")
-    if not first:
-        out = out.option("partitionOverwriteMode", "dynamic")
-    with writing(spark, path, replace=first):
-        out.parquet(path)
+    with scratch_folder(spark, f"{path.rstrip('/')}_staging") as staging:
+        filled.write.parquet(staging)
+        out = month_clustered(spark.read.parquet(staging), [k for k in (keys or []) if k != PART] or ["_placeholder"], month=PART)
+        out = out.write.partitionBy(PART).mode("overwrite")
+        if not first:
+            out = out.option("partitionOverwriteMode", "dynamic")
+        with writing(spark, path, replace=first):
+            out.parquet(path)
 
 
 def read_derived(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

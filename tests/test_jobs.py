@@ -275,6 +275,9 @@ def test_merge_rewrites_only_touched_id_blocks(spark, odd, tmp_path, monkeypatch
     state.merge_postings(feed.where(F.col("transaction_id") < top - 100), current)
     before = {f: os.path.getmtime(f) for f in glob.glob(f"{current}/month=*/id_block=*/*.parquet")}
     state.merge_postings(feed.where(F.col("transaction_id") >= top - 100), current)
+    assert set(glob.glob(f"{current}/month=*/id_block=*/*.parquet")) == set(before)  # a merge leaves the base alone
+    same_rows(state.read_current(spark, current), latest_postings(feed))
+    state.compact(spark, current)
     after = set(glob.glob(f"{current}/month=*/id_block=*/*.parquet"))
     kept = [f for f in before if f in after and os.path.getmtime(f) == before[f]]
     blocks = {f.split("id_block=")[1].split("/")[0] for f in before}
@@ -334,3 +337,45 @@ def test_anomaly_stream_keeps_extremes_through_corrections_and_restart(spark, od
         assert (g["household_id"], g["amount"], g["category_name"]) == (r["household_id"], r["amount"], r["category_name"])
         assert abs(g["category_avg"] - r["category_avg"]) <= 1e-9 * max(1.0, abs(r["category_avg"]))
         assert abs(float(g["z_score"]) - float(r["z_score"])) <= 0.0100001
+
+
+def test_a_merge_writes_in_proportion_to_its_batch(spark, odd, tmp_path):
+    """A correction of the oldest posting, which moves it to another month, among a few new postings."""
+    current = str(tmp_path / "current")
+    feed = odd.transactions.select(*schemas.TRANSACTIONS.names)
+    state.merge_postings(feed, current)
+    size = lambda folder: sum(f.stat().st_size for f in folder.rglob("*.parquet"))
+    base = size(tmp_path / "current")
+    oldest = latest_postings(feed).orderBy("transaction_date", "transaction_id").limit(1)
+    later = oldest.withColumns({"transaction_date": F.lit(dt.date(2025, 6, 1)), "updated_at": F.lit(dt.datetime(2030, 1, 1))})
+    new = feed.limit(3).withColumn("transaction_id", F.col("transaction_id") + 10**12)
+    batch = spark.createDataFrame(later.unionByName(new).collect(), schemas.TRANSACTIONS)
+    want = latest_postings(feed.unionByName(batch))
+    state.merge_postings(batch, current)
+    log = size(tmp_path / "current_changes")
+    assert 0 < log < base / 5 and size(tmp_path / "current") == base
+    same_rows(state.read_current(spark, current), want)
+    moved = state.read_months(spark, current, [dt.date(2025, 6, 1)])
+    assert moved.where(F.col("updated_at") == dt.datetime(2030, 1, 1)).count() == 1
+    # Again, and the older version again: nothing is added.
+    state.merge_postings(batch, current)
+    state.merge_postings(feed, current)
+    same_rows(spark.read.parquet(f"{current}_changes/0").select("transaction_id"), batch.select("transaction_id"))
+    state.compact(spark, current)
+    assert state._open_log(spark, current) is None
+    same_rows(state.read_current(spark, current), want)
+    assert not list((tmp_path / "current_staging").iterdir())  # working tables are gone
+
+
+def test_a_compaction_stopped_midway_changes_nothing(spark, odd, tmp_path, monkeypatch):
+    current = str(tmp_path / "current")
+    parts = maintain.arrival_batches(odd.transactions, 2)
+    state.merge_postings(parts[0], current)
+    state.merge_postings(parts[1], current, log_share=100)
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(state, "mark_written", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        state.compact(spark, current)
+    want = latest_postings(odd.transactions)
+    same_rows(state.read_current(spark, current), want)
+    state.compact(spark, current)
+    same_rows(state.read_current(spark, current), want)
