@@ -8,29 +8,36 @@ in one task; the join lets adaptive execution split a skewed key instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from centsible.functions.sqlref import POSTINGS_CTE
 from centsible.session import stage
 from centsible.operators.postings import debits
-from centsible.operators.spending import mean_double
 
 _KEYS = ["household_id", "category_id"]
 
 
+def sample_deviation(n: Column, total: Column, squares: Column) -> Column:
+    """Sample standard deviation from a count and the decimal sums of amounts and of their squares.
+
+    Only the last division is in floating point, so equal amounts deviate by exactly 0, whatever
+    order they were added in; NULL for one row.
+    """
+    spread = (n.cast("decimal(20,0)") * squares.cast("decimal(38,4)") - total.cast("decimal(38,2)") * total.cast("decimal(38,2)")).cast("double")
+    return F.sqrt(F.try_divide(spread, n.cast("double") * (n - 1).cast("double")))
+
+
 def category_stats(rows: DataFrame) -> DataFrame:
     """Count, mean (double) and sample standard deviation of amount per (household, category_id)."""
-    return (
-        rows.where(F.col("category_id").isNotNull())
-        .groupBy(*_KEYS)
-        .agg(
-            F.count("amount").alias("n"),
-            mean_double("amount").alias("category_avg"),
-            F.stddev_samp(F.col("amount").cast("double")).alias("_sd"),
-        )
-        .where(F.col("_sd").isNotNull() & (F.col("_sd") > 0))
+    amount = F.col("amount")
+    sums = rows.where(F.col("category_id").isNotNull()).groupBy(*_KEYS).agg(
+        F.count(amount).alias("n"), F.sum(amount).alias("_sum"), F.sum(amount * amount).alias("_squares")
+    )
+    stats = sums.select(
+        *_KEYS, "n", (F.col("_sum").cast("double") / F.col("n")).alias("category_avg"), sample_deviation(F.col("n"), F.col("_sum"), F.col("_squares")).alias("_sd")
     )
+    return stats.where(F.col("_sd") > 0)
 
 
 def _scored(rows: DataFrame) -> DataFrame:

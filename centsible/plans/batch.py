@@ -8,7 +8,7 @@ caller acts on the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from centsible.functions.dates import add_months, month_bounds
 from centsible.operators import accounts as acc
@@ -23,7 +23,19 @@ from centsible.operators import quality as qa
 from centsible.operators import report as rep
 from centsible.operators import savings as sav
 from centsible.operators import spending as spd
-from centsible.sources.tables import read_ledger
+from centsible.operators.postings import is_debit
+from centsible.session import stage
+from centsible.sources.tables import Ledger, read_ledger
+
+
+def _postings_once(L: Ledger, columns: list[str], where: Column | None = None) -> DataFrame:
+    """Current postings for an analysis that reads them twice.
+
+    Sorting out versions of the feed is the costly part, so its result is written once, with the columns and rows needed.
+    A current-state table is read as it is.
+    """
+    postings = L.postings if where is None else L.postings.where(where)
+    return postings if L.current is not None else stage(postings.select(*columns), "postings")
 
 
 def enriched_transactions(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
@@ -141,11 +153,12 @@ def detect_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
 
 def spending_anomalies(spark: SparkSession, folder: str, threshold: float = 2.0, n: int = 50) -> DataFrame:
     L = read_ledger(spark, folder)
-    return anom.spending_anomalies(L.postings, L.categories, threshold, n)
+    columns = ["transaction_id", "household_id", "category_id", "transaction_date", "amount", "merchant", "transaction_type"]
+    return anom.spending_anomalies(_postings_once(L, columns, is_debit()), L.categories, threshold, n)
 
 
 def zscore_outliers(spark: SparkSession, folder: str, threshold: float = 2.0) -> DataFrame:
-    return anom.zscore_outliers(read_ledger(spark, folder).postings, threshold)
+    return anom.zscore_outliers(_postings_once(read_ledger(spark, folder), list(anom.OUTLIER_COLUMNS)), threshold)
 
 
 def amount_percentiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,14 +75,8 @@ def _signed(rows: DataFrame, sign: int) -> DataFrame:
 def group_stats(sums: DataFrame) -> DataFrame:
     """Mean (double) and sample deviation per group from the exact sums; groups with no spread drop out."""
     n = F.col("n")
-    # n * sum(a^2) - sum(a)^2 is exact in decimal; only the final division is in double.
-    spread = (n.cast("decimal(20,0)") * F.col("s2") - F.col("s1") * F.col("s1")).cast("double")
-    var = spread / (n.cast("double") * (n - 1).cast("double"))
-    return sums.where(n > 1).select(
-        *GROUP,
-        (F.col("s1").cast("double") / n).alias("category_avg"),
-        F.sqrt(var).alias("_sd"),
-    ).where(F.col("_sd") > 0)
+    deviation = anom.sample_deviation(n, F.col("s1"), F.col("s2"))
+    return sums.where(n > 1).select(*GROUP, (F.col("s1").cast("double") / n).alias("category_avg"), deviation.alias("_sd")).where("_sd > 0")
 
 
 def _extremes(rows: DataFrame, k: int) -> DataFrame:

@@ -334,3 +334,20 @@ def test_exact_percentiles_split_hot_group(spark, partitions):
             value_at, n = got[(g, p)]
             assert n == len(vals)
             assert value_at == pytest.approx(_brute_percentile(vals, p), abs=1e-9)
+
+
+def test_equal_amounts_are_no_outliers(ledger):
+    """Sums of amounts like 88.55 in floating point would leave a tiny deviation, and every row beyond it."""
+    rows = [tx(D(2025, 1 + k % 9, 1 + k % 28), amount, cat=cat, tid=1000 * cat + k) for cat, amount in [(3, "88.55"), (4, "99.96")] for k in range(31 + cat)]
+    L = ledger(ledger_transactions=rows)
+    for parts in (1, 3, 7):
+        assert anomalies.zscore_outliers(L.postings.repartition(parts)).count() == 0
+
+
+def test_date_bounds_are_inclusive_and_optional(ledger):
+    days = [D(2025, 1, 31), D(2025, 2, 1), D(2025, 2, 28), D(2025, 3, 1)]
+    home = {"account_id": 10, "household_id": 1, "account_name": "Main", "account_type": "checking"}
+    L = ledger(ledger_transactions=[tx(day, 5, tid=k) for k, day in enumerate(days)], accounts=[home])
+    for lo, hi, want in [(None, None, days), (days[1], None, days[1:]), (None, days[2], days[:3]), (days[1], days[2], days[1:3])]:
+        got = calendar.enriched_transactions(L.postings, L.categories, L.accounts, lo, hi)
+        assert sorted(r["transaction_date"] for r in got.collect()) == want

@@ -56,6 +56,23 @@ def test_month_queries_read_only_their_months(spark, folder, job):
             assert "GreaterThanOrEqual(transaction_date" in s or "updated_at" in s.split("ReadSchema")[0]
 
 
+def test_key_check_never_moves_whole_rows(spark, folder):
+    from centsible.operators import quality
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    df = quality.duplicate_keys(read_ledger(spark, folder).transactions, "ledger_transactions")
+    exchanges = [s for s in formatted(df).split("\n\n") if ") Exchange" in s]
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert exchanges and all("notes" not in s and "merchant" not in s for s in exchanges)
+
+
+@pytest.mark.parametrize("job", [batch.spending_anomalies, batch.zscore_outliers])
+def test_outliers_sort_out_versions_once(spark, folder, job):
+    text = formatted(job(spark, folder))
+    assert "ledger_transactions" not in text  # the plan starts from the postings written once
+    assert "updated_at DESC" not in text
+
+
 def test_current_state_table_prunes_months(spark, data_dir, tmp_path):
     folder = f"{data_dir}/odd"
     L = read_ledger(spark, folder)
