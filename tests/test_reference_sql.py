@@ -2,7 +2,7 @@
 
 import pytest
 
-from centsible.operators import accounts, anomalies, budgets, calendar, goals, hierarchy, insights, merchants, planning, quality
+from centsible.operators import accounts, anomalies, budgets, calendar, corrections, currency, goals, hierarchy, insights, merchants, planning, quality
 from centsible.operators import recurring, report, savings, spending
 from centsible.operators.postings import LATEST_POSTINGS_SQL, latest_postings
 from centsible.plans import batch, closing
@@ -62,6 +62,9 @@ CASES = {
     "recurring_vs_actual": (recurring.recurring_vs_actual_job, recurring.RECURRING_VS_ACTUAL_SQL),
     "cash_flow_projection": (recurring.cash_flow_projection_job, recurring.CASH_FLOW_PROJECTION_SQL),
     "month_close": (closing.month_close_job, closing.MONTH_CLOSE_SQL),
+    "ledger_in_usd": (currency.ledger_in_usd_job, currency.LEDGER_IN_USD_SQL),
+    "emergency_runway": (currency.emergency_runway_job, currency.EMERGENCY_RUNWAY_SQL),
+    "posting_corrections": (corrections.posting_corrections_job, corrections.POSTING_CORRECTIONS_SQL),
 }
 
 
