@@ -30,6 +30,7 @@ TEMPLATES = {
     "agpl": [
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
         "Licensed under the GNU Affero General Public License, version 3.",
+        "SPDX-License-Identifier: AGPL-3.0-only",
     ],
     "apache": [
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
@@ -37,6 +38,7 @@ TEMPLATES = {
         "SPDX-License-Identifier: Apache-2.0",
     ],
     "bsd": [
+        "SPDX-License-Identifier: BSD-3-Clause",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
         "Released under the BSD 3-Clause License.",
         "Use of this source code is governed by a BSD-style license.",
@@ -53,13 +55,35 @@ TEMPLATES = {
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
         "Licensed under CC BY-SA 4.0.",
     ],
+    "cc-by-nd": [
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+        "Licensed under CC BY-ND 4.0.",
+    ],
+    "cc-by-nc-nd": [
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+        "Licensed under CC BY-NC-ND 4.0.",
+    ],
+    "cc-by-nc-sa": [
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+        "Licensed under CC BY-NC-SA 4.0.",
+    ],
+    "epl": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "SPDX-License-Identifier: EPL-2.0",
+    ],
     "gpl": [
         "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License",
         "This work is licensed under the GNU General Public License, version 3.",
+        "SPDX-License-Identifier: GPL-3.0-or-later",
+    ],
+    "isc": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "SPDX-License-Identifier: ISC",
     ],
     "lgpl": [
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
         "Licensed under the GNU Lesser General Public License, version 2.1.",
+        "SPDX-License-Identifier: LGPL-2.1-only",
     ],
     "mit": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
@@ -69,6 +93,7 @@ TEMPLATES = {
     "mpl": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License, version 2.0.",
+        "SPDX-License-Identifier: MPL-2.0",
     ],
     "proprietary": [
         "All rights reserved.",
@@ -82,10 +107,19 @@ TEMPLATES = {
 UNKNOWN = "unknown"
 FAMILIES = [*TEMPLATES, UNKNOWN]
 WORD = re.compile(r"[a-z0-9]+")
+SPDX = re.compile(r"spdx-license-identifier:\s*([a-z-]*[a-z])[a-z0-9.+-]*")
 COMMENT_WORDS = {"rem", "dnl"}  # comment marks made of letters
 SAMPLE = 3000  # paragraphs of the corpus that the class "unknown" is learnt from, at most
 
 
+def words_of(text: str) -> list[str]:
+    """The words of a text in lower case. An SPDX identifier is one word, without its version: its parts say little alone."""
+    text = text.lower()
+    if "spdx-" in text:
+        text = SPDX.sub(lambda m: "spdx spdx" + m[1].replace("-", ""), text)
+    return WORD.findall(text)
+
+
 def grams(words: list[str]) -> set[str]:
     """Word n-grams of one to three words."""
     return {" ".join(words[i : i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1)}
@@ -96,15 +130,15 @@ class LicenseModel:
 
     def __init__(self, unknown: list[str], seed: int = 7, copies: int = 40, steps: int = 300):
         rng = np.random.default_rng(seed)
-        self.templates = {f: [grams(WORD.findall(t.lower())) for t in own] for f, own in TEMPLATES.items()}
+        self.templates = {f: [grams(words_of(t)) for t in own] for f, own in TEMPLATES.items()}
         names = sorted({g for own in self.templates.values() for t in own for g in t})
         self.at = {g: i for i, g in enumerate(names)}
         self.words = {g for g in names if " " not in g}
-        plain = [WORD.findall(p.lower()) for p in unknown]
+        plain = [words_of(p) for p in unknown]
         filler = [w for p in plain for w in p] or ["text"]
         rows = [(p, len(FAMILIES) - 1) for p in plain]
         for label, own in enumerate(TEMPLATES.values()):
-            for words in (WORD.findall(t.lower()) for t in own):
+            for words in (words_of(t) for t in own):
                 for _ in range(copies):  # a few words lost, foreign words around
                     kept = [w for w in words if rng.random() > 0.08]
                     around = [filler[i] for i in rng.integers(0, len(filler), rng.integers(0, 12))]
@@ -138,7 +172,7 @@ class LicenseModel:
 
     def classify(self, paragraph: str) -> tuple[str, float, float] | None:
         """(family, probability, share of the template found), or None if it shares no two words with a template."""
-        words = WORD.findall(paragraph.lower())
+        words = words_of(paragraph)
         if len(self.words.intersection(words)) < 2:
             return None
         found = [g for g in grams(words) if g in self.at]
@@ -218,7 +252,7 @@ def paragraphs(text: str) -> Iterator[list[tuple[int, str, list[str]]]]:
     """
     at, lines = 0, []
     for line in text.split("\n"):
-        words = WORD.findall(line.lower())
+        words = words_of(line)
         if words and words[0] in COMMENT_WORDS:
             del words[0]
         if words:
