@@ -3,7 +3,7 @@
 import pytest
 
 from centsible.operators import accounts, anomalies, budgets, calendar, corrections, currency, goals, hierarchy, insights, merchants, planning, quality
-from centsible.operators import recurring, report, savings, spending
+from centsible.operators import recurring, report, savings, spending, strategies
 from centsible.operators.postings import LATEST_POSTINGS_SQL, latest_postings
 from centsible.plans import batch, closing
 from centsible.sources.tables import read_ledger
@@ -64,6 +64,7 @@ CASES = {
     "month_close": (closing.month_close_job, closing.MONTH_CLOSE_SQL),
     "ledger_in_usd": (currency.ledger_in_usd_job, currency.LEDGER_IN_USD_SQL),
     "emergency_runway": (currency.emergency_runway_job, currency.EMERGENCY_RUNWAY_SQL),
+    "debt_strategies": (strategies.debt_strategies_job, strategies.DEBT_STRATEGIES_SQL),
     "posting_corrections": (corrections.posting_corrections_job, corrections.POSTING_CORRECTIONS_SQL),
 }
 
