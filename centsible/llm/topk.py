@@ -81,13 +81,15 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
     without an id take no part. Repeated query rows count once; repeated vectors
     are candidates each on their own.
 
-    Query blocks are dealt to all vector blocks by a key, so a task holds one
-    block of each at a time, and only k rows per query and block are shuffled.
+    Each query block is copied once for every vector block and meets it by the block's number, so the
+    work spreads over as many keys as there are blocks. A task holds one block of
+    each at a time, and only k rows per query and block are shuffled.
     """
     usable = F.col("vec_id").isNotNull() & (F.size("vector") > 0)
     base = stage(packed(vectors.where(usable), BLOCK, "block"), "topk-vectors")
     asked = packed(queries.where(usable).dropDuplicates(["vec_id"]), QUERIES, "part")
-    dealt = base.select("block", "width").join(asked, "width")
+    last = base.agg(F.max("block")).first()[0] or 0
+    dealt = asked.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last).cast("long"))))
     pairs = dealt.join(base, ["block", "width"]).sortWithinPartitions("block", "width")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

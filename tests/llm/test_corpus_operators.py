@@ -140,6 +140,23 @@ def test_top_k_equals_brute_force(spark):
         assert [got[q][k] for k in range(1, 11)] == want
 
 
+def test_top_k_over_many_blocks_and_widths(spark, monkeypatch):
+    monkeypatch.setattr(topk, "BLOCK", 40)
+    monkeypatch.setattr(topk, "QUERIES", 3)
+    rng = np.random.default_rng(5)
+    data = {i: rng.integers(-9, 10, 4 if i % 7 else 3) for i in range(400)}
+    rows = [(i, [int(x) for x in v]) for i, v in data.items()] + [(None, [1, 2, 3]), (500, []), (501, None), (502, [7])]
+    df = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    got = {}
+    for r in rows_of(topk.top_k(df.where("vec_id % 20 = 0 OR vec_id = 502"), df, 5)):
+        got.setdefault(r["query_id"], []).append((r["rank"], r["vec_id"], r["score"]))
+    for q in range(0, 400, 20):
+        scores = sorted((-int(v @ data[q]), i) for i, v in data.items() if i != q and len(v) == len(data[q]))
+        assert sorted(got.pop(q)) == [(k + 1, i, -s) for k, (s, i) in enumerate(scores[:5])]
+    assert not got
+    assert rows_of(topk.top_k(df.limit(0), df.limit(0), 5)) == []
+
+
 def test_shards_are_even_and_a_new_shard_moves_few_slots():
     rng = random.Random(1)
     size = {slot: rng.randint(1, 1000) for slot in range(4096)}
