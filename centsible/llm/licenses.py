@@ -9,7 +9,9 @@ notices names a paragraph's family. It learns from variants of the templates
 below and, for the class "unknown", from a bounded sample of the corpus's own
 paragraphs. Its temperature is calibrated on variants kept out of training, so a
 probability can be held against a threshold. A prediction counts only if the
-paragraph also contains enough of the family's template.
+paragraph also contains enough of the family's template. Prose about a licence ("the browser was
+released under the MIT License in 1998") uses the words of short notices too. So a
+short notice has to open its sentence, or follow a subject that is the text at hand ("this file is").
 """
 
 from __future__ import annotations
@@ -109,6 +111,27 @@ FAMILIES = [*TEMPLATES, UNKNOWN]
 WORD = re.compile(r"[a-z0-9]+")
 SPDX = re.compile(r"spdx-license-identifier:\s*([a-z-]*[a-z])[a-z0-9.+-]*")
 COMMENT_WORDS = {"rem", "dnl"}  # comment marks made of letters
+# Bare titles, as they head a licence text or stand alone in a file of that name. They count as a line of their own.
+TITLES = {
+    "apache license": "apache",
+    "bsd license": "bsd",
+    "bsd 2 clause license": "bsd",
+    "bsd 3 clause license": "bsd",
+    "eclipse public license": "epl",
+    "gnu affero general public license": "agpl",
+    "gnu general public license": "gpl",
+    "gnu lesser general public license": "lgpl",
+    "isc license": "isc",
+    "mit license": "mit",
+    "mozilla public license": "mpl",
+}
+TITLE = re.compile(r"(?:the )?(" + "|".join(TITLES) + r")(?: (?:version |v )?\d+(?: \d+)?)?")
+SHORT = 14  # words of a template that prose may hold by chance; longer ones are legal text
+SENTENCE_END = re.compile(r"[.!?:;][\"')]*\s+(?=\W*[A-Z])")
+# What stands before a short notice that speaks of the text at hand.
+OWN_SUBJECT = re.compile(
+    r"(?:.* )?(?:this|these|all|copyright|license|licence|spdx)\b.*|(?:the |our )?(?:\w+ )?(?:code|software|project|package|library|text|documentation|content|contents|data) (?:is|are)"
+)
 SAMPLE = 3000  # paragraphs of the corpus that the class "unknown" is learnt from, at most
 
 
@@ -131,7 +154,8 @@ class LicenseModel:
     def __init__(self, unknown: list[str], seed: int = 7, copies: int = 40, steps: int = 300):
         rng = np.random.default_rng(seed)
         self.templates = {f: [grams(words_of(t)) for t in own] for f, own in TEMPLATES.items()}
-        names = sorted({g for own in self.templates.values() for t in own for g in t})
+        self.sizes = {f: [len(words_of(t)) for t in own] for f, own in TEMPLATES.items()}
+        names = sorted({g for own in self.templates.values() for t in own for g in t}.union(*(grams(t.split()) for t in TITLES)))
         self.at = {g: i for i, g in enumerate(names)}
         self.words = {g for g in names if " " not in g}
         plain = [words_of(p) for p in unknown]
@@ -146,6 +170,7 @@ class LicenseModel:
                     rows.append((around[:cut] + kept + around[cut:], label))
                 # Scraps of a notice are no notice.
                 rows += [([words[i] for i in rng.integers(0, len(words), 2)], len(FAMILIES) - 1) for _ in range(copies // 4)]
+        rows += [(title.split(), FAMILIES.index(family)) for title, family in TITLES.items() for _ in range(copies)]
         x = np.stack([self.row(words) for words, _ in rows])
         y = np.eye(len(FAMILIES), dtype=np.float32)[[label for _, label in rows]]
         kept_out = rng.random(len(rows)) < 0.2
@@ -183,10 +208,29 @@ class LicenseModel:
         match = max((len(t.intersection(found)) / len(t) for t in self.templates.get(family, ())), default=0.0)
         return family, float(p.max()), match
 
+    def is_mention(self, passage: str, family: str, confirm: float) -> bool:
+        """Whether a passage only speaks of a licence: each sentence that holds a short template has another subject."""
+        mentioned = False
+        for sentence in SENTENCE_END.split(passage):
+            words = words_of(sentence)
+            found = [(i, g) for i in range(len(words)) for n in (1, 2, 3) if i + n <= len(words) and (g := " ".join(words[i : i + n])) in self.at]
+            for template, size in zip(self.templates[family], self.sizes[family]):
+                for _, first, _ in template_places(found, template, confirm):
+                    before = " ".join(w for w in words[:first] if w not in COMMENT_WORDS)
+                    if size > SHORT or not before or OWN_SUBJECT.fullmatch(before):
+                        return False
+                    mentioned = True
+        return mentioned
+
     def notices(self, text: str, threshold: float, confirm: float) -> list[tuple[int, int, str, float, float]]:
         """(start, length, family, probability, share of the template found) of each notice in a text, by start."""
         out = []
         for lines in paragraphs(text):
+            for at, line, own in lines:
+                if len(own) <= 9 and (title := TITLE.fullmatch(" ".join(own))):
+                    hit = self.classify(title[1])
+                    if hit and hit[0] == TITLES[title[1]] and hit[1] >= threshold:
+                        out.append((at, len(line), *hit[:2], 1.0))
             words = [w for _, _, own in lines for w in own]
             found = []  # template n-grams with the place of their first word
             for i, word in enumerate(words):
@@ -200,8 +244,12 @@ class LicenseModel:
             likely = [t for own in self.templates.values() for t in own if len(t & here) / len(t) >= confirm]
             if not likely:  # then no part of the paragraph holds enough of a template
                 continue
-            accept = lambda hit: hit is not None and hit[0] != UNKNOWN and hit[1] >= threshold and hit[2] >= confirm
-            single = {k: hit for k, (_, line, _) in enumerate(lines) if accept(hit := self.classify(line))}
+
+            def accept(passage: str, hit: tuple[str, float, float] | None) -> bool:
+                sure = hit is not None and hit[0] != UNKNOWN and hit[1] >= threshold and hit[2] >= confirm
+                return sure and not self.is_mention(passage, hit[0], confirm)
+
+            single = {k: hit for k, (_, line, _) in enumerate(lines) if accept(line, hit := self.classify(line))}
             line_of = [k for k, (_, _, own) in enumerate(lines) for _ in own]
             taken = bytearray(len(words))
             # The fullest template has its words first, so part of a notice doesn't count as another one.
@@ -210,7 +258,8 @@ class LicenseModel:
                     continue
                 taken[a:b] = b"\1" * (b - a)
                 first, last = line_of[a], line_of[b - 1]
-                if first < last and accept(hit := self.classify(" ".join(words[a:b]))):
+                passage = "\n".join(line for _, line, _ in lines[first : last + 1])
+                if first < last and accept(passage, hit := self.classify(" ".join(words[a:b]))):
                     for k in range(first, last + 1):
                         if k in single and (single[k][0] == hit[0] or single[k][2] < hit[2]):
                             del single[k]
