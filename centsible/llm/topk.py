@@ -90,7 +90,8 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
     asked = packed(queries.where(usable).dropDuplicates(["vec_id"]), QUERIES, "part")
     last = base.agg(F.max("block")).first()[0] or 0
     dealt = asked.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last).cast("long"))))
-    pairs = dealt.join(base, ["block", "width"]).sortWithinPartitions("block", "width")
+    # Blocks are far larger in memory than in their files, so none may be broadcast by file size.
+    pairs = dealt.join(base.hint("merge"), ["block", "width"]).sortWithinPartitions("block", "width")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, order = None, None

@@ -157,6 +157,13 @@ def test_top_k_over_many_blocks_and_widths(spark, monkeypatch):
     assert rows_of(topk.top_k(df.limit(0), df.limit(0), 5)) == []
 
 
+def test_top_k_never_broadcasts_vectors(spark):
+    df = spark.range(300).selectExpr("id AS vec_id", "array(id, -id) AS vector")
+    found = topk.top_k(df.where("vec_id % 100 = 0"), df, 3)
+    assert found.count() == 9
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_shards_are_even_and_a_new_shard_moves_few_slots():
     rng = random.Random(1)
     size = {slot: rng.randint(1, 1000) for slot in range(4096)}
