@@ -256,7 +256,7 @@ def pair_counts(pairs: DataFrame) -> DataFrame:
 
 def token_links(docs: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
     """A dictionary between the vocabularies: a_id, b_id, documents that link them, and whether that is a_id's best."""
-    counts = pair_counts(chunk_pairs(stage(linked_chunks(docs, ranks, model), "alignment-chunks")))
+    counts = pair_counts(chunk_pairs(stage(linked_chunks(docs, ranks, model), "alignment-chunks", rows_at_once=1)))
     a_id, b_id = F.shiftright("id_pair", 32), F.col("id_pair").bitwiseAND(F.lit(0xFFFFFFFF))
     return counts.select(a_id.cast("int").alias("a_id"), b_id.cast("int").alias("b_id"), "documents", "best")
 
@@ -273,7 +273,7 @@ def alignment_report(docs: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
     written by :meth:`Aligner.written`). Odd rows are treated as in
     :func:`align_documents`: without tokens there are zeros and an empty text.
     """
-    chunks = stage(linked_chunks(docs, ranks, model), "alignment-chunks")
+    chunks = stage(linked_chunks(docs, ranks, model), "alignment-chunks", rows_at_once=1)
     pairs = chunk_pairs(chunks)
     answers = pairs.drop("documents").join(pair_counts(pairs), "id_pair").select(F.col("chunk").alias("asked_by"), "place", "documents", "best")
 

@@ -7,16 +7,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from centsible.session import job_folder
 
 
-def stage(df: DataFrame, job: str) -> DataFrame:
+def stage(df: DataFrame, job: str, rows_at_once: int | None = None) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
 
     This cuts the lineage at a table that survives lost executors, so later
     steps never repeat the work behind it. The folder is never reused; it can
     be removed once the job's result has been written.
+
+    Give ``rows_at_once`` for rows of many megabytes: writer and reader then hold so many
+    of them in memory. Otherwise it may be a hundred and more.
     """
     spark = df.sparkSession
     path = job_folder(spark, job)
-    df.write.parquet(path)
+    out = df.write if rows_at_once is None else df.write.option("parquet.block.row.count.limit", rows_at_once)
+    out.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -6,12 +6,14 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 import tokenizers
 
 from centsible.llm import alignment
 from centsible.llm.pieces import read_model
+from centsible.llm.staging import stage
 from centsible.llm.tokens import read_ranks
 
 TEXTS = [
@@ -105,6 +107,15 @@ def test_report_and_dictionary_equal_brute_force(spark, libraries, monkeypatch):
     assert all(r["best"] == (r["documents"] == best[r["a_id"]]) for r in links)
 
 
+def test_chunks_are_written_and_read_one_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(alignment, "CHUNK_PAIRS", 60)
+    kept = []
+    monkeypatch.setattr(alignment, "stage", lambda *given, **named: kept.append(stage(*given, **named)) or kept[-1])
+    alignment.alignment_report(documents(spark, enumerate(TEXTS)).coalesce(1), read_ranks(), read_model())
+    (file,) = (pq.ParquetFile(name.removeprefix("file://")) for name in kept[0].inputFiles())
+    assert file.num_row_groups == file.metadata.num_rows > 1
+
+
 def test_wide_groups_count_every_link(monkeypatch):
     rng = np.random.default_rng(4)
     own = alignment.Alignment(rng.integers(0, 9, 500, "i4"), rng.integers(0, 9, 400, "i4"), np.array([1, 300, 500], "i4"), np.array([2, 350, 400], "i4"))
