@@ -2,12 +2,14 @@
 
 All three use mergeable sketches or counts, so partial aggregation bounds
 what any task holds, whatever the skew: a quantile sketch per group, a
-HyperLogLog++ register set per household-month, and per-merchant counts that
+HyperLogLog sketch per household-month, and per-merchant counts that
 collapse map-side.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,14 +40,18 @@ def approx_amount_percentiles(postings: DataFrame, categories: DataFrame, ps=DEF
 
 
 def approx_distinct_merchants(postings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact debit count and HyperLogLog++ estimate of distinct merchants per household-month."""
+    """Exact debit count and HyperLogLog estimate of distinct merchants per household-month.
+
+    A sketch lists what it has seen until that takes more room than its registers, so the
+    many household-months with few merchants take some bytes each, and not ``(1.04 / rsd) ** 2`` registers.
+    """
+    precision = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    # Sketches pass over empty texts, which are merchants too; hence the sign before each.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("="), "merchant"), precision)
     return (
         debits(postings)
         .groupBy("household_id", month_start(F.col("transaction_date")).alias("month"))
-        .agg(
-            F.count(F.lit(1)).alias("debit_count"),
-            F.approx_count_distinct("merchant", rsd).alias("merchant_estimate"),
-        )
+        .agg(F.count(F.lit(1)).alias("debit_count"), F.hll_sketch_estimate(sketch).alias("merchant_estimate"))
     )
 
 

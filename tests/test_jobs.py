@@ -202,6 +202,17 @@ def test_approx_percentiles_rank_error(spark, odd):
         assert positions and min(abs(p - target) for p in positions) <= 0.01 * n + 1e-9
 
 
+def test_merchant_estimate_of_few_merchants_takes_little_room(spark):
+    rows = [(1, "a"), (1, ""), (1, " "), (1, "a"), (1, None), (2, None)]
+    df = spark.createDataFrame(rows, "household_id long, merchant string").selectExpr(
+        "*", "date'2025-10-03' AS transaction_date", "'debit' AS transaction_type"
+    )
+    est = approx.approx_distinct_merchants(df)
+    assert {(r["household_id"], r["debit_count"], r["merchant_estimate"]) for r in est.collect()} == {(1, 5, 3), (2, 1, 0)}
+    # "MS[0]", "MS[1]" and so on are the columns of registers that are held in full from the first merchant on.
+    assert "MS[" not in est._jdf.queryExecution().executedPlan().toString()
+
+
 def test_stream_category_totals_with_corrections(spark, odd, tmp_path):
     feed_dir = tmp_path / "feed"
     for i, part in enumerate(maintain.arrival_batches(odd.transactions, 3)):
