@@ -378,6 +378,18 @@ def test_a_merge_writes_in_proportion_to_its_batch(spark, odd, tmp_path):
     assert not list((tmp_path / "current_staging").iterdir())  # working tables are gone
 
 
+def test_new_postings_are_not_rewritten_by_later_merges(spark, odd, tmp_path):
+    """Equal batches in arrival order: only corrections make readers look for other versions."""
+    current = str(tmp_path / "current")
+    parts = maintain.arrival_batches(odd.transactions, 4)
+    state.merge_postings(parts[0], current)
+    files = {f: f.stat().st_mtime for f in (tmp_path / "current").rglob("*.parquet")}
+    for part in parts[1:]:
+        state.merge_postings(part, current)
+    assert {f: f.stat().st_mtime for f in (tmp_path / "current").rglob("*.parquet")} == files
+    same_rows(state.read_current(spark, current), latest_postings(odd.transactions))
+
+
 def test_a_compaction_stopped_midway_changes_nothing(spark, odd, tmp_path, monkeypatch):
     current = str(tmp_path / "current")
     parts = maintain.arrival_batches(odd.transactions, 2)
