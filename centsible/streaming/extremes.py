@@ -62,14 +62,10 @@ def _sum_schema() -> T.StructType:
     )
 
 
-def _signed(rows: DataFrame, sign: int) -> DataFrame:
-    a = F.col("amount")
-    return rows.select(
-        *GROUP,
-        F.lit(sign).cast("long").alias("n"),
-        (a * F.lit(sign)).cast(_S1).alias("s1"),
-        (a * a * F.lit(sign)).cast(_S2).alias("s2"),
-    )
+def _sums(changes: DataFrame) -> DataFrame:
+    """What each added (``n`` 1) or superseded (``n`` -1) debit changes in the sums of its group."""
+    a, n = F.col("amount"), F.col("n")
+    return changes.select(*GROUP, "n", (a * n).cast(_S1).alias("s1"), (a * a * n).cast(_S2).alias("s2"))
 
 
 def group_stats(sums: DataFrame) -> DataFrame:
@@ -80,12 +76,11 @@ def group_stats(sums: DataFrame) -> DataFrame:
 
 
 def _extremes(rows: DataFrame, k: int) -> DataFrame:
-    """Per group the k lowest and k highest debits, ordered with the id tie-break."""
-    low = Window.partitionBy(*GROUP).orderBy(F.col("amount").asc(), F.col("transaction_id").asc())
-    high = Window.partitionBy(*GROUP).orderBy(F.col("amount").desc(), F.col("transaction_id").asc())
-    lo = rows.withColumn("_r", F.row_number().over(low)).where(F.col("_r") <= k).drop("_r")
-    hi = rows.withColumn("_r", F.row_number().over(high)).where(F.col("_r") <= k).drop("_r")
-    return lo.unionByName(hi).dropDuplicates(["transaction_id"])
+    """Per group the k lowest and k highest debits, ordered with the id tie-break; one shuffle serves both orders."""
+    group = Window.partitionBy(*GROUP)
+    low = F.row_number().over(group.orderBy(F.col("amount").asc(), F.col("transaction_id").asc()))
+    high = F.row_number().over(group.orderBy(F.col("amount").desc(), F.col("transaction_id").asc()))
+    return rows.withColumns({"_low": low, "_high": high}).where((F.col("_low") <= k) | (F.col("_high") <= k)).drop("_low", "_high")
 
 
 def advance(
@@ -99,10 +94,10 @@ def advance(
     k: int,
 ) -> None:
     """Write the snapshot after ``batch`` into ``target`` from the ``previous`` snapshot and the state before the merge."""
-    cols = [f.name for f in schemas.TRANSACTIONS.fields]
+    cols = [*ROW_COLUMNS, "transaction_type", "updated_at"]
     newest = latest_postings(batch.select(*cols))
     if is_written(spark, current):
-        earlier = state._earlier_versions(state.read_current(spark, current), newest)
+        earlier = state._earlier_versions(state.read_current(spark, current).select(*cols), batch)
     else:
         earlier = _empty(spark, cols, schemas.TRANSACTIONS)
     # A batch version counts only when it is newer than the stored one; copies and older versions change nothing.
@@ -111,18 +106,20 @@ def advance(
         F.col("_stored_at").isNull() | (F.col("updated_at") > F.col("_stored_at"))
     )
     superseded = earlier.join(effective.select("transaction_id"), "transaction_id", "left_semi")
-    adds = debits(effective).where(F.col("category_id").isNotNull()).select(*ROW_COLUMNS)
-    removes = debits(superseded).where(F.col("category_id").isNotNull()).select(*ROW_COLUMNS)
-    delta = _signed(adds, 1).unionByName(_signed(removes, -1))
-    delta.write.mode("overwrite").parquet(f"{target}/_delta")
+    signed = lambda rows, n: rows.select(*cols, F.lit(n).cast("long").alias("n"))
+    changed = signed(effective, 1).unionByName(signed(superseded, -1))
+    # All later steps start from these rows, so the versions are sorted out once.
+    debits(changed).where(F.col("category_id").isNotNull()).select(*ROW_COLUMNS, "n").write.mode("overwrite").parquet(f"{target}/_delta")
     delta = spark.read.parquet(f"{target}/_delta")
+    adds = delta.where(F.col("n") == 1).select(*ROW_COLUMNS)
+    gone = delta.where(F.col("n") == -1).select("transaction_id")
 
     prev_sums = spark.read.parquet(f"{previous}/sums") if previous else spark.createDataFrame([], _sum_schema())
     prev_rows = spark.read.parquet(f"{previous}/extremes") if previous else _empty(spark, ROW_COLUMNS, schemas.TRANSACTIONS)
     prev_list = spark.read.parquet(f"{previous}/list") if previous else None
 
     sums = (
-        prev_sums.unionByName(delta)
+        prev_sums.unionByName(_sums(delta))
         .groupBy(*GROUP)
         .agg(F.sum("n").alias("n"), F.sum("s1").cast(_S1).alias("s1"), F.sum("s2").cast(_S2).alias("s2"))
         .where(F.col("n") > 0)
@@ -130,7 +127,6 @@ def advance(
     sums.write.mode("overwrite").parquet(f"{target}/sums")
     sums = spark.read.parquet(f"{target}/sums")
 
-    gone = superseded.select("transaction_id")
     candidates = prev_rows.join(gone, "transaction_id", "left_anti").unionByName(adds)
     # Groups that lost a stored row and hold rows outside their store are read back in full.
     lost = prev_rows.join(gone, "transaction_id", "left_semi").select(*GROUP).distinct()

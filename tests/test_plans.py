@@ -174,3 +174,17 @@ def test_exact_percentiles_do_not_depend_on_exchange_reuse(spark, folder):
         assert sorted(map(tuple, batch.amount_percentiles(spark, folder).collect())) == want
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_a_groups_lowest_and_highest_debits_take_one_shuffle(spark):
+    from centsible.streaming import extremes
+
+    rows = [(1, i % 2, i, None, i * 7 % 20, None) for i in range(40)]
+    debits = spark.createDataFrame(rows, "household_id long, category_id long, transaction_id long, transaction_date date, amount long, merchant string")
+    found = extremes._extremes(debits, 3)
+    assert formatted(found).count(") Exchange") == 1
+    want = set()
+    for group in (0, 1):
+        amounts = [(r[4], r[2]) for r in rows if r[1] == group]
+        want |= {i for _, i in sorted(amounts)[:3]} | {i for _, i in sorted(amounts, key=lambda a: (-a[0], a[1]))[:3]}
+    assert sorted(r["transaction_id"] for r in found.collect()) == sorted(want)
