@@ -122,6 +122,22 @@ def test_incremental_refresh_matches_full_recompute_and_ignores_replays(spark, o
     same_rows(maintain.read_summary(spark, summ), savings.monthly_summary(odd.postings, odd.categories))
 
 
+def test_a_refreshed_month_is_computed_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        seen.add(1)
+        return row
+
+    month, emptied = dt.date(2025, 1, 1), dt.date(2025, 2, 1)
+    path = str(tmp_path / "table")
+    for first, n in ((True, 5), (False, 3)):
+        rows = spark.sparkContext.parallelize([(i, month) for i in range(n)], 2).map(count)
+        state.replace_months(spark.createDataFrame(rows, "id long, month date"), path, [month, emptied], first, ["id"])
+        assert sorted(r["id"] for r in state.read_derived(spark, path, ["id"]).collect()) == list(range(n))
+    assert seen.value == 5 + 3
+
+
 def test_ledger_load_counts(spark, data_dir, tmp_path):
     folder = f"{data_dir}/odd"
     counts = load.ledger_load(spark, folder, str(tmp_path / "clean"))
